@@ -6,10 +6,15 @@ Use the functions in :mod:`carescope.plans` directly to pass other parameters or
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses
+from .plans import analyses, ingest
+from .schemas import HOSPITAL_COSTS
+from .session import new_work_dir
 from .sources.tables import StudyTables
+from .sources.writers import read_written, write_table
 
 
 def _t(spark: SparkSession, folder: str) -> StudyTables:
@@ -82,3 +87,48 @@ def cost_vs_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.volume_efficiency(_t(spark, folder).hospital_costs)
+
+
+# Load jobs and validation ------------------------------------------------------------------
+
+
+def ingest_hospital_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated cost table and its quarantine; return the curated table."""
+    t = _t(spark, folder)
+    paths = ingest.load_hospital_costs(spark, t.hospital_costs, new_work_dir(spark, "ingest_hospital_costs"))
+    return read_written(spark, paths["hospital_costs"], HOSPITAL_COSTS)
+
+
+def cost_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantined current cost rows to their own table and return it."""
+    rows = ingest.cost_quarantine(_t(spark, folder).hospital_costs)
+    path = write_table(rows, os.path.join(new_work_dir(spark, "cost_quarantine"), "cost_quarantine"))
+    return read_written(spark, path, ingest.QUARANTINE_SCHEMA)
+
+
+def cost_reference_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.cost_reference_check(t.hospital_costs, t.drg_codes, t.state_codes)
+
+
+def ingest_community_vulnerability(spark: SparkSession, folder: str) -> DataFrame:
+    path = ingest.load_community_vulnerability(
+        _t(spark, folder).community_vulnerability, new_work_dir(spark, "ingest_community_vulnerability")
+    )
+    return read_written(spark, path, ingest.CLEAN_COMMUNITY_SCHEMA)
+
+
+def ingest_hospital_quality(spark: SparkSession, folder: str) -> DataFrame:
+    path = ingest.load_hospital_quality(
+        _t(spark, folder).hospital_quality, new_work_dir(spark, "ingest_hospital_quality")
+    )
+    return read_written(spark, path, ingest.CLEAN_QUALITY_SCHEMA)
+
+
+def quality_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.quality_snapshot(_t(spark, folder).hospital_quality)
+
+
+def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.cleaning_audit(t.hospital_costs, t.community_vulnerability, t.hospital_quality)

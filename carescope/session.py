@@ -8,6 +8,7 @@ a lost executor or a restarted driver finds them again.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,16 +34,23 @@ def build_session(master: str | None = None, app_name: str = "carescope", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; raises when none is configured."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "No shared checkpoint folder: start Spark with spark.checkpoint.dir set to a folder "
-            "every executor and the driver can reach."
-        )
-    return folder
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    A local-mode session without one (a laptop or a test) gets a fresh scratch folder, since its
+    only executor is the driver itself; a cluster session without one is an error, because a
+    machine-local folder would be lost with its executor.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="carescope-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(
+        "No shared checkpoint folder: start Spark with spark.checkpoint.dir set to a folder "
+        "that every executor and the driver can reach."
+    )
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
