@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, ingest
+from .plans import analyses, breakdowns, ingest
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -132,3 +132,107 @@ def quality_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return ingest.cleaning_audit(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+
+
+# Breakdowns by condition, area, hospital, release and history -----------------------------
+
+
+def state_condition_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.state_condition_ranking(_t(spark, folder).hospital_costs)
+
+
+def condition_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.condition_spread(_t(spark, folder).hospital_costs)
+
+
+def rural_premium_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.rural_premium_by_condition(_t(spark, folder).hospital_costs)
+
+
+def area_cost_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.area_cost_by_state(_t(spark, folder).hospital_costs)
+
+
+def state_vs_national_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.state_vs_national_gap(_t(spark, folder).hospital_costs)
+
+
+def payment_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.payment_outliers(_t(spark, folder).hospital_costs)
+
+
+def condition_prevalence_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return breakdowns.condition_prevalence_by_code(t.hospital_costs, t.drg_codes)
+
+
+def body_system_costs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return breakdowns.body_system_costs(t.hospital_costs, t.drg_codes)
+
+
+def charge_to_payment_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.charge_to_payment_by_state(_t(spark, folder).hospital_costs)
+
+
+def program_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.program_share_by_state(_t(spark, folder).hospital_costs)
+
+
+def yearly_state_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.yearly_state_cost_trend(_t(spark, folder).hospital_costs)
+
+
+def regional_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return breakdowns.regional_cost_rollup(t.hospital_costs, t.state_codes)
+
+
+def hospital_volume_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.hospital_volume_top_k(_t(spark, folder).hospital_costs)
+
+
+def hospital_payment_rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.hospital_payment_rank_in_state(_t(spark, folder).hospital_costs)
+
+
+def area_mix_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.area_mix_by_state(_t(spark, folder).hospital_costs)
+
+
+def hospital_cost_quality(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return breakdowns.hospital_cost_quality(t.hospital_costs, t.hospital_quality)
+
+
+def facility_link(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return breakdowns.facility_link(t.hospital_costs, t.hospital_quality)
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.rating_distribution(_t(spark, folder).hospital_quality)
+
+
+def rating_gap_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.rating_gap_reasons(_t(spark, folder).hospital_quality)
+
+
+def condition_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.condition_name_variants(_t(spark, folder).hospital_costs)
+
+
+def restated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.restated_rows(_t(spark, folder).hospital_costs)
+
+
+def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.restatement_impact(_t(spark, folder).hospital_costs)
+
+
+def hospital_yearly_change(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.hospital_yearly_change(_t(spark, folder).hospital_costs)
+
+
+def cost_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.cost_slice(_t(spark, folder).hospital_costs)
