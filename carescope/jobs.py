@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, breakdowns, ingest
+from .plans import analyses, breakdowns, findings, ingest, regions
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -236,3 +236,60 @@ def hospital_yearly_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_slice(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.cost_slice(_t(spark, folder).hospital_costs)
+
+
+# Findings over per-state results -----------------------------------------------------------
+
+
+def metric_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return findings.metric_correlation(analyses.cost_vs_quality(t.hospital_costs, t.hospital_quality))
+
+
+def extreme_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return findings.extreme_spread(analyses.state_cost_ranking(_t(spark, folder).hospital_costs))
+
+
+def pairwise_gap(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return findings.pairwise_gap(
+        analyses.state_scorecard(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+    )
+
+
+def top_k_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return findings.top_k_share(analyses.cost_vs_vulnerability(t.hospital_costs, t.community_vulnerability))
+
+
+def premium_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return findings.premium_prevalence(_t(spark, folder).hospital_costs)
+
+
+def peer_value_rank(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return findings.peer_value_rank(
+        analyses.peer_comparison(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+    )
+
+
+# Other region keys -------------------------------------------------------------------------
+
+
+def division_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return regions.division_scorecard(t.hospital_costs, t.community_vulnerability, t.hospital_quality, t.state_codes)
+
+
+def county_vulnerability_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.county_vulnerability_rollup(_t(spark, folder).community_vulnerability)
+
+
+def vulnerability_band_costs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return regions.vulnerability_band_costs(t.hospital_costs, t.community_vulnerability)
+
+
+def quality_band_costs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return regions.quality_band_costs(t.hospital_costs, t.hospital_quality)
