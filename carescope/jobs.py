@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, breakdowns, findings, ingest, regions
+from .plans import analyses, breakdowns, exports, findings, ingest, models, regions, statistics
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -293,3 +293,57 @@ def vulnerability_band_costs(spark: SparkSession, folder: str) -> DataFrame:
 def quality_band_costs(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return regions.quality_band_costs(t.hospital_costs, t.hospital_quality)
+
+
+# Distribution statistics ---------------------------------------------------------------------
+
+
+def weighted_median_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.weighted_median_payment(_t(spark, folder).hospital_costs)
+
+
+def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.approx_payment_quantiles(_t(spark, folder).hospital_costs)
+
+
+def approx_hospital_count(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.approx_hospital_count(_t(spark, folder).hospital_costs)
+
+
+# Result files --------------------------------------------------------------------------------
+
+
+def state_cost_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the state cost ranking as a headed CSV file; return the file read back as text."""
+    target = new_work_dir(spark, "state_cost_export")
+    return exports.state_cost_export(spark, _t(spark, folder).hospital_costs, target)
+
+
+def full_study_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three inputs, run the eleven analyses, write each result; list the files."""
+    t = _t(spark, folder)
+    target = new_work_dir(spark, "full_study_run")
+    return exports.full_study_run(spark, t.hospital_costs, t.community_vulnerability, t.hospital_quality, target)
+
+
+# Models --------------------------------------------------------------------------------------
+
+
+def cost_regression(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.cost_regression(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+
+
+def nearest_peer_states(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.nearest_peer_states(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+
+
+def state_peer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.state_peer_clusters(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+
+
+def payment_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return models.payment_prediction(t.hospital_costs, t.drg_codes)
