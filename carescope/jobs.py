@@ -15,6 +15,8 @@ from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
 from .sources.writers import read_written, write_table
+from .streaming import costs as cost_streams
+from .streaming import ratings as rating_streams
 
 
 def _t(spark: SparkSession, folder: str) -> StudyTables:
@@ -347,3 +349,44 @@ def state_peer_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def payment_prediction(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return models.payment_prediction(t.hospital_costs, t.drg_codes)
+
+
+# Streams -------------------------------------------------------------------------------------
+# Each run processes what has arrived in the input (here the whole table) and stops; the
+# curated results live in a fresh folder under the shared checkpoint folder.
+
+
+def cost_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    curated, _ = cost_streams.run_cost_upsert(spark, t.path("hospital_costs"), new_work_dir(spark, "cost_stream_upsert"))
+    return curated.read()
+
+
+def streaming_state_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    work = new_work_dir(spark, "streaming_state_cost_rollup")
+    _, rollup = cost_streams.run_cost_upsert(spark, t.path("hospital_costs"), work, with_rollup=True)
+    return cost_streams.state_rollup_view(rollup.read())
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    log = cost_streams.run_arrival_log(spark, t.path("hospital_costs"), new_work_dir(spark, "late_arrival_report"))
+    return cost_streams.late_arrival_report(spark.read.parquet(log))
+
+
+def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = cost_streams.run_daily_arrivals(spark, t.path("hospital_costs"), new_work_dir(spark, "daily_arrivals"))
+    return cost_streams.daily_arrivals_view(store.read())
+
+
+def quality_release_merge(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return rating_streams.quality_release_merge(spark, t.hospital_quality, new_work_dir(spark, "quality_release_merge"))
+
+
+def rating_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    path = rating_streams.run_rating_changes(spark, t.path("hospital_quality"), new_work_dir(spark, "rating_change_events"))
+    return rating_streams.rating_change_events(spark, path)
