@@ -90,26 +90,35 @@ _STATE_SCHEMA = StructType([
 ])
 
 
-def _rating_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One facility: compare each new appearance with the one before it."""
-    rows = pd.concat(list(batches)).drop_duplicates("release_us").sort_values("release_us")
-    last_us, last_rating = state.get if state.exists else (None, None)
-    if last_us is not None:
-        rows = rows[rows["release_us"] > last_us]
-    releases = rows["release_us"].tolist()
-    ratings = [None if pd.isna(r) else int(r) for r in rows["rating"].tolist()]
-    prev_us = [last_us] + releases[:-1]
-    prev_rating = [last_rating] + ratings[:-1]
-    out = [
-        (key[0], rel, p_us, p_rat, rat)
-        for rel, rat, p_us, p_rat in zip(releases, ratings, prev_us, prev_rating)
-        if p_us is not None and rat != p_rat
-    ]
-    if releases:
-        state.update((releases[-1], ratings[-1]))
-    yield pd.DataFrame(out, columns=[f.name for f in _EVENT_SCHEMA.fields]).astype(
-        {"release_us": "int64", "previous_us": "int64", "previous_rating": "Int32", "new_rating": "Int32"}
-    )
+def rating_change_step():
+    """The per-facility state function: compare each new appearance with the one before it.
+
+    Built inside this factory so that it is shipped to Python workers by value: workers need
+    pandas, not this package.
+    """
+    columns = [f.name for f in _EVENT_SCHEMA.fields]
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches)).drop_duplicates("release_us").sort_values("release_us")
+        last_us, last_rating = state.get if state.exists else (None, None)
+        if last_us is not None:
+            rows = rows[rows["release_us"] > last_us]
+        releases = rows["release_us"].tolist()
+        ratings = [None if pd.isna(r) else int(r) for r in rows["rating"].tolist()]
+        prev_us = [last_us] + releases[:-1]
+        prev_rating = [last_rating] + ratings[:-1]
+        out = [
+            (key[0], rel, p_us, p_rat, rat)
+            for rel, rat, p_us, p_rat in zip(releases, ratings, prev_us, prev_rating)
+            if p_us is not None and rat != p_rat
+        ]
+        if releases:
+            state.update((releases[-1], ratings[-1]))
+        yield pd.DataFrame(out, columns=columns).astype(
+            {"release_us": "int64", "previous_us": "int64", "previous_rating": "Int32", "new_rating": "Int32"}
+        )
+
+    return step
 
 
 def run_rating_changes(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
@@ -122,7 +131,7 @@ def run_rating_changes(spark: SparkSession, source: str, work: str, max_files_pe
         parse_rating("hospital_overall_rating").alias("rating"),
     )
     events = appearances.groupBy("facility_id").applyInPandasWithState(
-        _rating_changes, _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        rating_change_step(), _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     path = f"{work}/rating_changes"
     query = (
