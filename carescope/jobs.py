@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, breakdowns, exports, findings, ingest, models, regions, statistics
+from .plans import analyses, breakdowns, exports, findings, ingest, models, regions, statistics, trends
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -297,6 +297,17 @@ def quality_band_costs(spark: SparkSession, folder: str) -> DataFrame:
     return regions.quality_band_costs(t.hospital_costs, t.hospital_quality)
 
 
+# Trends across releases ----------------------------------------------------------------------
+
+
+def state_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.state_rating_trend(_t(spark, folder).hospital_quality)
+
+
+def condition_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.condition_cost_trend(_t(spark, folder).hospital_costs)
+
+
 # Distribution statistics ---------------------------------------------------------------------
 
 
