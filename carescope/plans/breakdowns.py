@@ -17,6 +17,7 @@ from ..functions.bands import area_type
 from ..functions.cleaning import clean_state, is_numeric_rating
 from ..functions.measures import decimal, gap_pct, ratio, share_pct, weighted_mean, weighted_sum
 from ..operators.current import current_cost_rows, release_rows
+from ..operators.ranking import rank_within_groups
 from ..operators.rollups import cost_measures, cost_rollup
 from . import sqltext as q
 from .analyses import DEFAULT_CONDITION, DEFAULT_YEAR, cost_rows, rural_premium
@@ -391,14 +392,15 @@ def hospital_payment_rank_in_state(costs: DataFrame, code: str = "001", year: in
     """Each hospital's payment for one condition code ranked among the hospitals of its state."""
     rows = current_cost_rows(costs, [STATE, "avg_tot_pymt_amt"], year=year, resolved=resolved)
     rows = rows.where((F.col("drg_cd") == F.lit(code)) & F.col("avg_tot_pymt_amt").isNotNull())
-    by_state = Window.partitionBy("state")
-    rank = F.rank().over(by_state.orderBy(F.desc("payment")))
     out = rows.select(CCN, F.col(STATE).alias("state"), F.col("avg_tot_pymt_amt").alias("payment"))
-    out = out.withColumn("n_in_state", F.count(F.lit(1)).over(by_state)).withColumn("payment_rank", rank)
+    ranked = rank_within_groups(out, ["state"], "payment")
     pct = F.when(F.col("n_in_state") == 1, F.lit(0.0)).otherwise(
         (F.col("payment_rank") - 1).cast("double") / (F.col("n_in_state") - 1).cast("double")
     )
-    return out.withColumn("pct_rank", pct)
+    return ranked.select(
+        CCN, "state", "payment", F.col("group_rows").alias("n_in_state"),
+        F.col("value_rank").cast("int").alias("payment_rank"),
+    ).withColumn("pct_rank", pct)
 
 
 HOSPITAL_PAYMENT_RANK_IN_STATE_SQL = f"""

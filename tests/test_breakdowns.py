@@ -105,3 +105,20 @@ def test_hospital_yearly_change(tables, duck):
 
 def test_cost_slice(tables, duck):
     assert_same_rows(b.cost_slice(tables.hospital_costs), duck, b.COST_SLICE_SQL)
+
+
+def test_rank_within_groups_brute_force(spark):
+    import random
+
+    from carescope.operators.ranking import rank_within_groups
+
+    rng = random.Random(5)
+    # One hot group with many ties and a long tail, small groups, a single-row group and NULLs.
+    rows = [("H", rng.choice([5, 5, 5, 7]) if i % 3 else rng.randint(0, 10_000)) for i in range(4000)]
+    rows += [("A", 1), ("A", 3), ("A", 3), ("A", None), ("S", 42), ("B", -2), ("B", -2), ("B", 9)]
+    df = spark.createDataFrame([(g, i, v) for i, (g, v) in enumerate(rows)], "g string, id int, v int")
+    got = {r.id: (r.group_rows, r.value_rank) for r in rank_within_groups(df, ["g"], "v", buckets=16).collect()}
+    for i, (g, v) in enumerate(rows):
+        present = [w for gg, w in rows if gg == g and w is not None]
+        want = (None, None) if v is None else (len(present), 1 + sum(1 for w in present if w > v))
+        assert got[i] == want, (i, g, v)
