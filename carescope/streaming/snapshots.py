@@ -1,10 +1,11 @@
 """Versioned Parquet snapshots: the curated tables that streams merge into.
 
 A stream's ``foreachBatch`` sink merges micro-batch ``b`` into the table and writes the result as
-a new version folder named by ``b``; a version counts once Spark's ``_SUCCESS`` marker is in it.
-A batch replayed after a restart finds its version already committed and is skipped, and a
-half-written folder left by a crash is never read, so a restart neither loses nor doubles rows.
-Nothing is deleted: old versions stay until their owner removes them.
+a new version folder for ``b``; the version counts once a row naming it is appended to the
+store's commit log (a small Parquet table written by Spark after the version's own write has
+committed).  A batch replayed after a restart finds its version in the log and is skipped, and a
+folder left half-written by a crash is never in the log, so a restart neither loses nor doubles
+rows.  Nothing is deleted: old versions stay until their owner removes them.
 
 The table can be split by one partition column (the service year of cost rows): each partition
 value has its own chain of versions and a batch rewrites only the partitions it touches, because
@@ -13,32 +14,19 @@ a yearly release restates rows of its own year only.
 
 from __future__ import annotations
 
-import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_VERSION = re.compile(r"^v(\d{12})-[0-9a-f]{32}$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path + "/_SUCCESS")
-    return fs.exists(p)
+_LOG_SCHEMA = StructType([
+    StructField("batch", LongType()),
+    StructField("part", StringType()),
+    StructField("path", StringType()),
+])
+_WHOLE = ""
 
 
 @dataclass
@@ -50,57 +38,55 @@ class SnapshotStore:
     schema: StructType
     partition: str | None = None
 
-    def _chain(self, folder: str, before: int | None) -> str | None:
-        best = None
-        for name in _children(self.spark, folder):
-            m = _VERSION.match(name)
-            if not m:
-                continue
-            batch = int(m.group(1))
-            if before is not None and batch >= before:
-                continue
-            path = f"{folder}/{name}"
-            if (best is None or batch > best[0]) and _committed(self.spark, path):
-                best = (batch, path)
-        return None if best is None else best[1]
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/commits"
+
+    def _commits(self) -> list[tuple[int, str, str]]:
+        """(batch, partition value, path) of every committed version; one row per commit."""
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).collect()
+        except AnalysisException:
+            return []
+        return [(r.batch, r.part, r.path) for r in rows]
 
-    def _partition_folders(self) -> dict[str, str]:
-        prefix = f"{self.partition}="
-        return {n[len(prefix):]: f"{self.root}/{n}" for n in _children(self.spark, self.root) if n.startswith(prefix)}
+    def _part(self, value) -> str:
+        return _WHOLE if value is None else str(value)
 
     def version_paths(self, before: int | None = None) -> list[str]:
         """Paths of the newest committed version (per partition) older than batch ``before``."""
-        if self.partition is None:
-            path = self._chain(self.root, before)
-            return [] if path is None else [path]
-        found = (self._chain(folder, before) for folder in self._partition_folders().values())
-        return [p for p in found if p is not None]
+        best: dict[str, tuple[int, str]] = {}
+        for batch, part, path in self._commits():
+            if before is not None and batch >= before:
+                continue
+            if part not in best or batch > best[part][0]:
+                best[part] = (batch, path)
+        return [path for _, path in best.values()]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the last batch before ``before`` (default: the newest); empty if none."""
-        paths = self.version_paths(before)
+    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of the last batch before ``before`` (default: the newest); empty if none."""
+        return self._read(self.version_paths(before))
+
     def read_partition(self, value, before: int) -> DataFrame:
-        folder = f"{self.root}/{self.partition}={value}"
-        path = self._chain(folder, before)
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
+        part = self._part(value)
+        chain = [(b, p) for b, v, p in self._commits() if v == part and b < before]
+        return self._read([max(chain)[1]] if chain else [])
 
     def has_version(self, batch: int, value=None) -> bool:
-        folder = self.root if value is None else f"{self.root}/{self.partition}={value}"
-        prefix = f"v{batch:012d}-"
-        return any(n.startswith(prefix) and _committed(self.spark, f"{folder}/{n}")
-                   for n in _children(self.spark, folder))
+        part = self._part(value)
+        return any(b == batch and v == part for b, v, _ in self._commits())
 
     def write(self, df: DataFrame, batch: int, value=None) -> None:
         """Commit ``df`` as the version of ``batch`` (of partition ``value``) unless one exists."""
         if self.has_version(batch, value):
             return
         folder = self.root if value is None else f"{self.root}/{self.partition}={value}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{folder}/v{batch:012d}-{uuid.uuid4().hex}"
-        )
+        path = f"{folder}/v{batch:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(batch, self._part(value), path)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log)
