@@ -97,14 +97,17 @@ def merge_cost_batch(curated: SnapshotStore, batch: DataFrame, batch_id: int,
             if done:
                 continue
             fresh = winners.where(F.col("data_year") == F.lit(year))
+            # The first batch of a year has nothing to merge with: its winners are the table.
+            first = curated.partition_path(year, before=batch_id) is None
             before = curated.read_partition(year, before=batch_id)
-            merged = latest_version(before.unionByName(fresh), COST_KEY, COST_VERSION_ORDER)
+            merged = fresh if first else latest_version(before.unionByName(fresh), COST_KEY, COST_VERSION_ORDER)
             if rollup is not None:
                 touched = fresh.select(*COST_KEY)
-                old = before.join(touched, list(COST_KEY), "left_semi")
-                new = merged.join(touched, list(COST_KEY), "left_semi")
-                previous = rollup.read_partition(year, before=batch_id)
-                changed = previous.unionByName(_contributions(new, 1)).unionByName(_contributions(old, -1))
+                new = fresh if first else merged.join(touched, list(COST_KEY), "left_semi")
+                changed = rollup.read_partition(year, before=batch_id).unionByName(_contributions(new, 1))
+                if not first:
+                    old = before.join(touched, list(COST_KEY), "left_semi")
+                    changed = changed.unionByName(_contributions(old, -1))
                 rollup.write(_sum_contributions(changed), batch_id, year)
             curated.write(merged, batch_id, year)
     finally:

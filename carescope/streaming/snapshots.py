@@ -15,7 +15,7 @@ a yearly release restates rows of its own year only.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,17 @@ _WHOLE = ""
 
 @dataclass
 class SnapshotStore:
-    """Versions of one table under ``root``; ``partition`` names the optional split column."""
+    """Versions of one table under ``root``; ``partition`` names the optional split column.
+
+    The commit log is read once per store object and extended by its own commits: one stream
+    query is the only writer of its store.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     partition: str | None = None
+    _known: list | None = field(default=None, repr=False)
 
     @property
     def _log(self) -> str:
@@ -44,11 +49,13 @@ class SnapshotStore:
 
     def _commits(self) -> list[tuple[int, str, str]]:
         """(batch, partition value, path) of every committed version; one row per commit."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).collect()
-        except AnalysisException:
-            return []
-        return [(r.batch, r.part, r.path) for r in rows]
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).collect()
+            except AnalysisException:
+                rows = []
+            self._known = [(r.batch, r.part, r.path) for r in rows]
+        return self._known
 
     def _part(self, value) -> str:
         return _WHOLE if value is None else str(value)
@@ -72,10 +79,15 @@ class SnapshotStore:
         """The table as of the last batch before ``before`` (default: the newest); empty if none."""
         return self._read(self.version_paths(before))
 
-    def read_partition(self, value, before: int) -> DataFrame:
+    def partition_path(self, value, before: int) -> str | None:
+        """Path of the newest committed version of partition ``value`` older than ``before``."""
         part = self._part(value)
         chain = [(b, p) for b, v, p in self._commits() if v == part and b < before]
-        return self._read([max(chain)[1]] if chain else [])
+        return max(chain)[1] if chain else None
+
+    def read_partition(self, value, before: int) -> DataFrame:
+        path = self.partition_path(value, before)
+        return self._read([path] if path else [])
 
     def has_version(self, batch: int, value=None) -> bool:
         part = self._part(value)
@@ -90,3 +102,4 @@ class SnapshotStore:
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(batch, self._part(value), path)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
+        self._commits().append((batch, self._part(value), path))
