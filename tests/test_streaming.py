@@ -111,3 +111,23 @@ def test_rating_changes_release_by_release(spark, sf_dir, duck, tmp_path):
     _deliver(table, landing, pieces[2:], start=2)
     path = rs.run_rating_changes(spark, landing, work, max_files_per_trigger=1)
     assert_same_rows(rs.rating_change_events(spark, path), duck, rs.RATING_CHANGE_EVENTS_SQL)
+
+
+def test_snapshot_store_ignores_uncommitted_versions(spark, tmp_path):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from carescope.streaming.snapshots import SnapshotStore
+
+    schema = StructType([StructField("k", LongType()), StructField("y", LongType())])
+    root = str(tmp_path / "store")
+    store = SnapshotStore(spark, root, schema, "y")
+    store.write(spark.createDataFrame([(1, 2023)], schema), 0, 2023)
+    store.write(spark.createDataFrame([(2, 2023)], schema), 1, 2023)
+    store.write(spark.createDataFrame([(3, 2024)], schema), 1, 2024)
+    # A folder left by a crash before its commit, and a replay of a committed batch.
+    spark.createDataFrame([(99, 2023)], schema).write.parquet(f"{root}/y=2023/v{2:012d}-{'0' * 32}")
+    store.write(spark.createDataFrame([(98, 2023)], schema), 1, 2023)
+    fresh = SnapshotStore(spark, root, schema, "y")
+    assert sorted(tuple(r) for r in fresh.read().collect()) == [(2, 2023), (3, 2024)]
+    assert sorted(tuple(r) for r in fresh.read(before=1).collect()) == [(1, 2023)]
+    assert fresh.has_version(1, 2024) and not fresh.has_version(2, 2023)
