@@ -11,8 +11,10 @@
 * :func:`run_daily_arrivals` counts rows per UTC calendar day and file with Spark's own windowed
   streaming aggregation.  There is no watermark, so a row arriving late still lands in its day.
 
-All jobs read with ``trigger(availableNow=True)``: they process what has arrived, in batches of
-``max_files_per_trigger`` files, and stop; run again with the same ``work`` folder to continue.
+The ``run_*`` jobs read with ``trigger(availableNow=True)``: they process what has arrived, in
+batches of ``max_files_per_trigger`` files, and stop; run again with the same ``work`` folder to
+continue.  The ``start_*`` functions return the running query instead, and with
+``processing_time`` (such as ``"5 minutes"``) keep it running on that interval.
 Progress lives in the stream checkpoint under ``work`` and results in versioned snapshots
 (:mod:`carescope.streaming.snapshots`), so a restart neither loses nor doubles rows.
 """
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from ..functions.measures import decimal, ratio, utc_date, whole_days_between
@@ -53,6 +56,13 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def start_with_trigger(writer: DataStreamWriter, processing_time: str | None) -> StreamingQuery:
+    """Start ``writer`` on a processing-time interval, or (``None``) once over what has arrived."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
+
+
 def read_cost_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``hospital_costs`` rows from a file or folder of Parquet files, read as a stream."""
     reader = spark.readStream.schema(SCHEMAS["hospital_costs"])
@@ -119,20 +129,24 @@ def cost_stores(spark: SparkSession, work: str) -> tuple[SnapshotStore, Snapshot
             SnapshotStore(spark, f"{work}/state_rollup", ROLLUP_SCHEMA, "data_year"))
 
 
-def run_cost_upsert(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-                    with_rollup: bool = False) -> tuple[SnapshotStore, SnapshotStore]:
-    """Process every cost file that has arrived under ``source``; returns the two stores."""
+def start_cost_upsert(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                      with_rollup: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Start merging the cost files under ``source`` into the stores under ``work``."""
     curated, rollup = cost_stores(spark, work)
     keep_rollup = rollup if with_rollup else None
-    query = (
+    writer = (
         read_cost_stream(spark, source, max_files_per_trigger).writeStream
         .foreachBatch(lambda df, batch_id: merge_cost_batch(curated, df, batch_id, keep_rollup))
         .option("checkpointLocation", f"{work}/{'rollup' if with_rollup else 'upsert'}_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return curated, rollup
+    return start_with_trigger(writer, processing_time)
+
+
+def run_cost_upsert(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                    with_rollup: bool = False) -> tuple[SnapshotStore, SnapshotStore]:
+    """Process every cost file that has arrived under ``source``; returns the two stores."""
+    start_cost_upsert(spark, source, work, max_files_per_trigger, with_rollup).awaitTermination()
+    return cost_stores(spark, work)
 
 
 COST_STREAM_UPSERT_SQL = f"""
@@ -167,20 +181,23 @@ FROM cur GROUP BY 1, 2
 # Arrivals
 
 
-def run_arrival_log(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
-    """Append each arriving row's ``source_file, received_at`` to the log under ``work``."""
-    path = f"{work}/arrivals"
-    query = (
+def start_arrival_log(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Start appending each arriving row's ``source_file, received_at`` to the log under ``work``."""
+    writer = (
         read_cost_stream(spark, source, max_files_per_trigger)
         .select("source_file", "received_at")
         .writeStream.format("parquet").outputMode("append")
-        .option("path", path)
+        .option("path", f"{work}/arrivals")
         .option("checkpointLocation", f"{work}/arrivals_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return path
+    return start_with_trigger(writer, processing_time)
+
+
+def run_arrival_log(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
+    """Append the rows that have arrived to the arrival log; returns the log's path."""
+    start_arrival_log(spark, source, work, max_files_per_trigger).awaitTermination()
+    return f"{work}/arrivals"
 
 
 def late_arrival_report(arrivals: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -227,24 +244,32 @@ def _replace_by_key(store: SnapshotStore, updates: DataFrame, batch_id: int, key
     store.write(before.join(updates, key, "left_anti").unionByName(updates.select(*before.columns)), batch_id)
 
 
-def run_daily_arrivals(spark: SparkSession, source: str, work: str,
-                       max_files_per_trigger: int | None = None) -> SnapshotStore:
-    """Windowed stream count of rows and patients per arrival day and file."""
-    store = SnapshotStore(spark, f"{work}/daily_arrivals", DAILY_SCHEMA)
+def daily_store(spark: SparkSession, work: str) -> SnapshotStore:
+    return SnapshotStore(spark, f"{work}/daily_arrivals", DAILY_SCHEMA)
+
+
+def start_daily_arrivals(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Start the windowed stream count of rows and patients per arrival day and file."""
+    store = daily_store(spark, work)
     counts = (
         read_cost_stream(spark, source, max_files_per_trigger)
         .groupBy(F.window("received_at", "1 day").start.alias("day"), "source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("tot_dschrgs").alias("patients"))
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: _replace_by_key(store, df, batch_id, ["day", "source_file"]))
         .option("checkpointLocation", f"{work}/daily_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return store
+    return start_with_trigger(writer, processing_time)
+
+
+def run_daily_arrivals(spark: SparkSession, source: str, work: str,
+                       max_files_per_trigger: int | None = None) -> SnapshotStore:
+    """Count the rows that have arrived per day and file; returns the store of counts."""
+    start_daily_arrivals(spark, source, work, max_files_per_trigger).awaitTermination()
+    return daily_store(spark, work)
 
 
 def daily_arrivals_view(daily: DataFrame) -> DataFrame:

@@ -17,13 +17,14 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.cleaning import clean_state, parse_rating
 from ..operators.current import latest_version
 from ..schemas import SCHEMAS
-from .costs import exact_glob
+from .costs import exact_glob, start_with_trigger
 from .snapshots import SnapshotStore
 
 FACILITY_SCHEMA = StructType([
@@ -121,8 +122,9 @@ def rating_change_step():
     return step
 
 
-def run_rating_changes(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
-    """Stream rating releases from ``source`` into change events under ``work``; returns the path."""
+def start_rating_changes(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Start streaming rating releases from ``source`` into change events under ``work``."""
     reader = spark.readStream.schema(SCHEMAS["hospital_quality"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -133,14 +135,17 @@ def run_rating_changes(spark: SparkSession, source: str, work: str, max_files_pe
     events = appearances.groupBy("facility_id").applyInPandasWithState(
         rating_change_step(), _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    path = f"{work}/rating_changes"
-    query = (
+    writer = (
         events.writeStream.format("parquet").outputMode("append")
-        .option("path", path).option("checkpointLocation", f"{work}/rating_changes_checkpoint")
-        .trigger(availableNow=True).start()
+        .option("path", f"{work}/rating_changes").option("checkpointLocation", f"{work}/rating_changes_checkpoint")
     )
-    query.awaitTermination()
-    return path
+    return start_with_trigger(writer, processing_time)
+
+
+def run_rating_changes(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
+    """Stream the releases that have arrived into change events; returns the events' path."""
+    start_rating_changes(spark, source, work, max_files_per_trigger).awaitTermination()
+    return f"{work}/rating_changes"
 
 
 def rating_change_events(spark: SparkSession, path: str) -> DataFrame:

@@ -131,3 +131,17 @@ def test_snapshot_store_ignores_uncommitted_versions(spark, tmp_path):
     assert sorted(tuple(r) for r in fresh.read().collect()) == [(2, 2023), (3, 2024)]
     assert sorted(tuple(r) for r in fresh.read(before=1).collect()) == [(1, 2023)]
     assert fresh.has_version(1, 2024) and not fresh.has_version(2, 2023)
+
+
+def test_daily_arrivals_keep_running(spark, cost_table, duck, tmp_path):
+    pieces = _cost_pieces(cost_table, chunks=2)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _deliver(cost_table, landing, pieces[:2])
+    query = cs.start_daily_arrivals(spark, landing, work, max_files_per_trigger=2, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(cost_table, landing, pieces[2:], start=2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(cs.daily_arrivals_view(cs.daily_store(spark, work).read()), duck, cs.DAILY_ARRIVALS_SQL)
