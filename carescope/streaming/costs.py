@@ -131,7 +131,10 @@ def cost_stores(spark: SparkSession, work: str) -> tuple[SnapshotStore, Snapshot
 
 def start_cost_upsert(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
                       with_rollup: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Start merging the cost files under ``source`` into the stores under ``work``."""
+    """Start merging the cost files under ``source`` into the stores under ``work``.
+
+    Give each query its own ``work`` folder: versions are named by the query's batch numbers.
+    """
     curated, rollup = cost_stores(spark, work)
     keep_rollup = rollup if with_rollup else None
     writer = (
