@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from .common import read
 from .decontamination import contamination
+from .language_id import fit, identify
 from .line_dedup import dedup_lines
+from .packing import pack_documents
 from .simhash import near_duplicates
+from .substring_dedup import dedup_passages
+
+
+def held_out():
+    """A fifth of all documents, by a checksum of the id, is kept from learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +45,22 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles and its group of near duplicates (3 bits at most)."""
     found = near_duplicates(read(spark, folder, "documents"), shingle=3, radius=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2,048 tokens, each with a checksum of its ids."""
+    pieces = pack_documents(read(spark, folder, "documents"), capacity=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat 13 or more words in a row of an earlier one, and a digest of the rest."""
+    found = dedup_passages(read(spark, folder, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learned from the labelled documents that are not held out."""
+    docs = read(spark, folder, "documents")
+    model = fit(docs.where(~held_out()))
+    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
