@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from .common import read
 from .decontamination import contamination
+from .html_text import extract_text
 from .language_id import fit, identify
+from .licenses import fit as fit_licenses
+from .licenses import scan
 from .line_dedup import dedup_lines
 from .packing import pack_documents
 from .simhash import near_duplicates
 from .substring_dedup import dedup_passages
+from .toxicity import fit as fit_toxicity
+from .toxicity import score
+from .vector_search import top_k
 
 
 def held_out():
@@ -64,3 +70,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = fit(docs.where(~held_out()))
     return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by integer inner product."""
+    return top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled documents that are not held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs.where(~held_out()), read(spark, folder, "labels").where(~held_out()))
+    found = score(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that each document names, how many of its paragraphs do, and the surest probability."""
+    docs = read(spark, folder, "documents")
+    found = scan(docs, fit_licenses(docs))
+    return found.select(
+        "doc_id",
+        F.sort_array(F.array_distinct("notices.licence")).alias("licences"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_max("notices.probability").alias("score"),
+    )

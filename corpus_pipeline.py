@@ -8,13 +8,21 @@ lost executor never sets the run back by more than a step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carescope.llm.common import read, work_table
 from carescope.llm.decontamination import decontaminate
+from carescope.llm.language_id import UNDETERMINED, fit, identify
 from carescope.llm.line_dedup import dedup_lines
+from carescope.llm.packing import pack_documents
 from carescope.llm.simhash import drop_near_duplicates
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose language cannot be told: those without a letter."""
+    return identify(docs, fit(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines of 20 characters or more that three documents hold, but for one of them."""
     return dedup_lines(docs, min_length=20, min_docs=3).select(*docs.columns)
@@ -30,14 +38,22 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str)
     return decontaminate(docs, read(spark, folder, "benchmark"), window=10)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
+    return pack_documents(docs, capacity=2048)
+
+
 STAGES = [
+    ("language ID", drop_unknown_languages),
     ("line dedup", drop_repeated_lines),
     ("near-duplicate removal", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_documents),
+    ("packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed sequences of the cleaned ``documents`` of ``folder``."""
     docs = read(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
         docs = work_table(stage(spark, docs, folder), name.replace(" ", "-"))
