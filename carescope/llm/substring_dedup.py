@@ -91,7 +91,8 @@ def _runs(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def compare(source: DataFrame, width: int, judge: Judge, partitions: int, kind: type, least: int) -> DataFrame:
-    """Rows (doc_id, at): places, as 32-bit numbers, whose rolling hash ``judge`` marks over all documents.
+    """Places whose rolling hash ``judge`` marks over all documents, packed by the partition of their document:
+    rows (to, docs, counts, at) with documents, how many places each has, and the places as 32-bit numbers.
 
     ``source`` has doc_id, text, and the word ranges to look at (flat start, end pairs; null for all of a text).
     ``kind`` is the number type that carries a hash; texts with fewer than ``least`` words are left out.
@@ -148,51 +149,63 @@ def compare(source: DataFrame, width: int, judge: Judge, partitions: int, kind:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        parts, found = [], []
         for batch in batches:
             for row in zip(*batch.columns[1:]):
                 ids, counts, at, hashes = (x.as_py() for x in row)
                 docs = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32))
                 at = np.frombuffer(at, np.uint32)
                 if hashes is None:
-                    yield places(docs, at)
+                    found.append((docs, at))
                 else:
                     parts.append((docs, at, np.frombuffer(hashes, kind)))
         if parts:
             docs, at, hashes = map(np.concatenate, zip(*parts))
             parts.clear()
             marked, _ = _judged(judge, hashes, docs, at)
-            if marked.any():
-                docs, at = docs[marked], at[marked]
-                order = np.argsort(docs, kind="stable")
-                yield places(docs[order], at[order])
-
-    def places(docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-        ids, counts = _runs(docs)
-        found = [a.tobytes() for a in np.split(at, np.cumsum(counts)[:-1])]
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found, pa.binary())], ["doc_id", "at"])
+            found.append((docs[marked], at[marked]))
+        if found:
+            docs, at = map(np.concatenate, zip(*found))
+            to = (docs.view(np.uint64) * np.uint64(MULTIPLIERS[0]) >> np.uint64(32)) % np.uint64(partitions)
+            order = np.lexsort((docs, to))
+            docs, at, to = docs[order], at[order], to[order]
+            rows = []
+            for part in np.unique(to):
+                pick = slice(*np.searchsorted(to, [part, part + 1]))
+                ids, counts = _runs(docs[pick])
+                rows.append((int(part), ids.tobytes(), counts.tobytes(), at[pick].tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names[:-1])
 
     names = ["to", "docs", "counts", "at", "hashes"]
     types = [pa.int32(), *[pa.binary()] * 4]
-    dealt = source.mapInArrow(deal, "to int, docs binary, counts binary, at binary, hashes binary")
-    return dealt.repartitionById(partitions, F.col("to")).mapInArrow(settle, "doc_id long, at binary")
+    packed = "to int, docs binary, counts binary, at binary"
+    dealt = source.mapInArrow(deal, packed + ", hashes binary").repartitionById(partitions, F.col("to"))
+    return dealt.mapInArrow(settle, packed).repartitionById(partitions, F.col("to"))
 
 
 def ranges(places: DataFrame, before: int, after: int) -> DataFrame:
     """Per document the union of [place - before, place + after) as flat start, end pairs: (id, ranges)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for parts in batch.column(1):
-                at = np.unique(np.frombuffer(b"".join(parts.as_py()), np.uint32)).astype(np.int64)
-                cut = np.flatnonzero(at[1:] - before > at[:-1] + after)
-                starts, ends = at[np.append(0, cut + 1)] - before, at[np.append(cut, len(at) - 1)] + after
-                found.append(np.stack([np.maximum(0, starts), ends], axis=1).ravel().astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["id", "ranges"])
-
-    grouped = places.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    return small_side(work_table(grouped.mapInArrow(run, "id long, ranges array<int>"), "passages"))
+        rows = [[np.frombuffer(x.as_py(), t) for x, t in zip(row, kinds)] for batch in batches for row in zip(*batch.columns[1:])]
+        if not rows:
+            return
+        docs = np.concatenate([np.repeat(ids, counts) for ids, counts, _ in rows])
+        at = np.concatenate([r[2] for r in rows]).astype(np.int64)
+        order = np.lexsort((at, docs))
+        docs, at = docs[order], at[order]
+        new_doc = docs[1:] != docs[:-1]
+        cut = np.flatnonzero(new_doc | (at[1:] - before > at[:-1] + after))
+        firsts = np.append(0, cut + 1)
+        pairs = np.stack([np.maximum(0, at[firsts] - before), at[np.append(cut, len(at) - 1)] + after], axis=1)
+        ids, counts = _runs(docs[firsts])
+        offsets = pa.array(np.append(0, 2 * np.cumsum(counts)).astype(np.int32))
+        found = pa.ListArray.from_arrays(offsets, pa.array(pairs.ravel().astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), found], ["id", "ranges"])
+
+    kinds = np.int64, np.int32, np.uint32
+    return small_side(work_table(places.mapInArrow(run, "id long, ranges array<int>"), "passages"))
 
 
 def dedup_passages(docs: DataFrame, window: int = 50) -> DataFrame:
