@@ -23,15 +23,15 @@ from .common import small_side, work_table
 
 ORDER = 3  # letters in a shared subsequence
 DECAY = 0.8  # price of each letter that a subsequence spans
-LANDMARKS = 24
-HARMLESS = 8
+LANDMARKS = 20
+HARMLESS = 4
 RIDGE = 0.01
 POWER = 4  # a power of a kernel is a kernel; it sets close matches apart from vague ones
 LONGEST = 24  # longer words are read in overlapping parts
 SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|\n")
 SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 SIGNS = re.compile(r"[\W_]+")
-GROUP = 32
+GROUP = 96
 CACHE = 1_000_000
 PASSES = 4
 STEM = 8  # longest landmark
@@ -50,18 +50,18 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     sum over all earlier pairs for each letter of the subsequence is enough.
     """
     same = a[:, None] == b[None, :]
-    place = np.arange(len(a))[:, None] + np.arange(len(b))
-    price = np.float32(DECAY) ** place[:, :, None, None].astype(np.float32)
-    part = same / price
+    price = np.float32(DECAY) ** (np.arange(len(a))[:, None] + np.arange(len(b))).astype(np.float32)
+    part = same * (1 / price)[:, :, None, None]
     for _ in range(ORDER - 1):
         for i in range(1, len(a) - 1):  # running sums in both directions, in place
             part[i] += part[i - 1]
         for i in range(1, len(b) - 1):
             part[:-1, i] += part[:-1, i - 1]
-        earlier, part = part, np.zeros_like(part)
-        np.multiply(same[1:, 1:], earlier[:-1, :-1], out=part[1:, 1:])
-    part *= price
-    return part.sum(axis=(0, 1)) * np.float32(DECAY * DECAY)
+        for i in range(len(a) - 1, 0, -1):
+            np.multiply(same[i, 1:], part[i - 1, :-1], out=part[i, 1:])
+        part[0], part[:, 0] = 0, 0
+    total = price.ravel() @ part.reshape(price.size, -1)
+    return total.reshape(part.shape[2:]) * np.float32(DECAY * DECAY)
 
 
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -92,19 +92,26 @@ class Sentences:
     def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.matches = np.zeros((1, len(self.landmarks)), np.float32)  # row 0: no letters
+        self.used = 1
+
+    def _add(self, rows: np.ndarray) -> int:
+        """Append rows of matches and return the place of the first."""
+        at, self.used = self.used, self.used + len(rows)
+        if self.used > len(self.matches):
+            self.matches = np.concatenate([self.matches, np.empty((self.used, len(self.landmarks)), np.float32)])
+        self.matches[at : self.used] = rows
+        return at
 
     def _learn(self, words: set[str]) -> None:
         plain = {w: SIGNS.sub("", w) for w in words}
-        parts = {w: [p[i : i + LONGEST] for i in range(0, max(1, len(p) - LONGEST // 2), LONGEST // 2)] for w, p in plain.items()}
-        distinct = sorted({p for ps in parts.values() for p in ps if len(p) >= ORDER})
-        place = {p: i + len(self.matches) for i, p in enumerate(distinct)}
-        fresh = [self.matches, similarities(distinct, self.landmarks)] if distinct else [self.matches]
-        rows = np.concatenate(fresh)
-        longer = {w: ps for w, ps in parts.items() if len(ps) > 1}
-        joined = [rows[[place.get(p, 0) for p in ps]].max(axis=0) for ps in longer.values()]
-        self.places |= {w: place.get(ps[0], 0) for w, ps in parts.items()}
-        self.places |= {w: len(rows) + i for i, w in enumerate(longer)}
-        self.matches = np.concatenate([rows, np.array(joined, np.float32)]) if joined else rows
+        distinct = list({p for p in plain.values() if ORDER <= len(p) <= LONGEST})
+        place = dict(zip(distinct, range(self._add(similarities(distinct, self.landmarks)), self.used)))
+        for word, letters in plain.items():
+            if len(letters) > LONGEST:
+                parts = [letters[i : i + LONGEST] for i in range(0, len(letters) - LONGEST // 2, LONGEST // 2)]
+                self.places[word] = self._add(similarities(parts, self.landmarks).max(axis=0, keepdims=True))
+            else:
+                self.places[word] = place.get(letters, 0)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Matches of all sentences, and the first sentence of each text; every text has at least one."""
