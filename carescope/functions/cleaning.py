@@ -25,8 +25,8 @@ def clean_state(c: Column | str) -> Column:
 
 
 def is_numeric_rating(c: Column | str) -> Column:
-    """True when the trimmed rating text is one of the digits 1-5 (NULL text is not)."""
-    return F.coalesce(F.trim(as_col(c)).isin(*RATING_DIGITS), F.lit(False))
+    """True when the rating text without surrounding white space is one of the digits 1-5 (NULL text is not)."""
+    return F.coalesce(F.btrim(as_col(c), F.lit(" \t\n\x0b\f\r")).isin(*RATING_DIGITS), F.lit(False))
 
 
 def parse_rating(c: Column | str) -> Column:

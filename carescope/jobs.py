@@ -248,6 +248,15 @@ def metric_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return findings.metric_correlation(analyses.cost_vs_quality(t.hospital_costs, t.hospital_quality))
 
 
+def state_metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return findings.state_metric_correlations(t.hospital_costs, t.community_vulnerability, t.hospital_quality)
+
+
+def case_mix_adjusted_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return findings.case_mix_adjusted_cost(_t(spark, folder).hospital_costs)
+
+
 def extreme_spread(spark: SparkSession, folder: str) -> DataFrame:
     return findings.extreme_spread(analyses.state_cost_ranking(_t(spark, folder).hospital_costs))
 

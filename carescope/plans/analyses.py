@@ -39,7 +39,14 @@ COST_COLUMNS = [STATE, "tot_dschrgs", "avg_tot_pymt_amt"]
 
 def cost_rows(costs: DataFrame, extra: Sequence[str] = (), year: int = DEFAULT_YEAR,
               condition: str | None = None, resolved: bool = False) -> DataFrame:
-    """Current rows of ``year`` with the state renamed, optionally of one condition text."""
+    """Current rows of ``year`` with the state renamed, optionally of one condition text.
+
+    A restatement may change a row's text but not its code, so only the codes that carry the text in any row
+    are resolved.  They are a part of the fixed code list, which bounds the broadcast.
+    """
+    if condition is not None and not resolved:
+        texts = costs.where((F.col("data_year") == F.lit(year)) & (F.col("drg_desc") == F.lit(condition)))
+        costs = costs.join(F.broadcast(texts.select("drg_cd").distinct()), "drg_cd", "left_semi")
     cols = [*COST_COLUMNS, *extra, *(["drg_desc"] if condition is not None else [])]
     rows = current_cost_rows(costs, cols, year=year, resolved=resolved)
     if condition is not None:

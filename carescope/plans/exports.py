@@ -5,8 +5,8 @@ in the analysis's order.  Decimals are written with their declared scale (``12.3
 trailing zero, no thousands separator) and a NULL is an empty field.
 
 Only region-level results (one row per state, area or condition, bounded by the code lists) are
-written as a single file; the sort runs distributed and the ordered partitions are concatenated
-in order by ``coalesce(1)``, which does not shuffle.
+written as a single file.  Rows are numbered in the analysis's order before they meet in one partition and
+sorted by that number there, so the order does not depend on how Spark groups partitions.
 """
 
 from __future__ import annotations
@@ -23,13 +23,16 @@ from . import analyses, ingest
 
 # A text no field can hold, so that an empty field reads back as an empty string, not NULL.
 _NO_NULL_MARKER = "\u0000"
+# Outer blanks are kept, and a quote inside a field is doubled, as spreadsheets expect.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def write_csv_result(df: DataFrame, path: str) -> str:
     """Write ``df`` (already ordered) as one headed CSV file under the new folder ``path``."""
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    (text.coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("nullValue", "").option("emptyValue", "")
+    numbered = text.withColumn("_row", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("_row")
+    (numbered.drop("_row").write.mode("errorifexists")
+     .option("header", True).option("nullValue", "").option("emptyValue", "").options(**_EXACT_TEXT)
      .csv(path))
     return path
 
@@ -38,7 +41,7 @@ def read_csv_result(spark: SparkSession, path: str, columns: list[str]) -> DataF
     """A written result file read back as text: every field a string, empty fields as ``""``."""
     schema = StructType([StructField(c, StringType()) for c in columns])
     return (spark.read.schema(schema).option("header", True)
-            .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "")
+            .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "").options(**_EXACT_TEXT)
             .csv(path)
             .select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]))
 

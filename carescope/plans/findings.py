@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import decimal, gap_pct, share_pct
+from ..functions.measures import decimal, gap_pct, ratio, share_pct, weighted_mean, weighted_sum
 from ..operators.current import current_cost_rows
 from . import analyses as a
 from . import sqltext as q
@@ -209,3 +209,55 @@ FROM p
 
 
 PEER_VALUE_RANK_SQL = peer_value_rank_sql()
+
+
+#: Metrics compared across states, in the order in which pairs name them.
+STATE_METRICS = ("avg_payment", "avg_vulnerability", "avg_quality_rating", "patients_per_hospital")
+
+
+def state_metric_correlations(costs: DataFrame, community: DataFrame, quality: DataFrame, year: int = a.DEFAULT_YEAR) -> DataFrame:
+    """Pearson correlation across states for every pair of cost, vulnerability, rating and patient volume.
+
+    A state missing from one metric still counts in the pairs of the others.  ``r`` and ``r2`` are NULL
+    for fewer than two states or a constant metric.
+    """
+    per_state = (
+        a.volume_efficiency(costs, year=year).select("state", "avg_payment", "patients_per_hospital")
+        .join(a.state_community_rollup(community).select("state", "avg_vulnerability"), "state", "full")
+        .join(a.state_quality_rollup(quality).select("state", "avg_quality_rating"), "state", "full")
+    )
+    pairs = F.array(*[
+        F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        for i, x in enumerate(STATE_METRICS) for y in STATE_METRICS[i + 1 :]
+    ])
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    stats = per_state.select(F.inline(pairs)).groupBy("metric_x", "metric_y").agg(
+        F.count(F.when(both, 1)).alias("n"),
+        F.covar_pop("x", "y").alias("cxy"),
+        F.var_pop(F.when(both, F.col("x"))).alias("vx"),
+        F.var_pop(F.when(both, F.col("y"))).alias("vy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(defined, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
+    return stats.select("metric_x", "metric_y", "n", r.alias("r"), (r * r).alias("r2"))
+
+
+def case_mix_adjusted_cost(costs: DataFrame, year: int = a.DEFAULT_YEAR, resolved: bool = False) -> DataFrame:
+    """Each state's payment over all conditions against what its mix of conditions costs nationally.
+
+    A state that pays the national price for every condition has a gap of 0, however costly its mix.
+    """
+    rows = current_cost_rows(costs, [STATE, "tot_dschrgs", "avg_tot_pymt_amt"], year=year, resolved=resolved)
+    sums = rows.groupBy(F.col(STATE).alias("state"), "drg_cd").agg(
+        weighted_sum("avg_tot_pymt_amt", "tot_dschrgs").alias("paid"), F.sum("tot_dschrgs").alias("patients")
+    )
+    prices = sums.groupBy("drg_cd").agg(decimal(ratio(F.sum("paid"), F.sum("patients"), 2), 16, 2).alias("price"))
+    return (
+        sums.join(prices, "drg_cd").groupBy("state").agg(
+            F.sum("patients").alias("total_patients"),
+            decimal(ratio(F.sum("paid"), F.sum("patients"), 2), 20, 2).alias("avg_payment"),
+            decimal(weighted_mean("price", "patients"), 20, 2).alias("expected_payment"),
+        )
+        .withColumn("adjusted_gap_pct", decimal(gap_pct("avg_payment", "expected_payment"), 20, 1))
+        .orderBy(F.desc_nulls_first("adjusted_gap_pct"), "state")
+    )

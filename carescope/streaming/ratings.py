@@ -4,22 +4,17 @@
   ``facility_id``: a facility keeps the values of the latest release it appears in, and one
   missing from a later release keeps its last values.  Each upsert is a versioned snapshot, so
   applying a release again (after a restart) changes nothing.
-* :func:`run_rating_changes` reads releases as a stream and keeps each facility's last release and
-  rating as streaming state (``applyInPandasWithState``), emitting a row whenever a facility's
-  rating differs from its previous appearance.  Groups are single facilities, a handful of rows
-  per release; events go to Spark's exactly-once Parquet sink.
+* :func:`run_rating_changes` reads releases as a stream and appends each facility's appearances to Spark's
+  exactly-once Parquet sink.  :func:`rating_change_events` compares consecutive appearances, whatever order they
+  arrived in, so a release that comes late changes the events around it instead of being lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from ..functions.cleaning import clean_state, parse_rating
 from ..operators.current import latest_version
@@ -48,20 +43,21 @@ def facility_rows(release: DataFrame) -> DataFrame:
     )
 
 
-def upsert_release(store: SnapshotStore, release: DataFrame, step: int) -> None:
-    """Merge one release's rows into the facility table as version ``step``."""
-    if store.has_version(step):
+def upsert_release(store: SnapshotStore, release: DataFrame, label: str) -> None:
+    """Merge one release's rows into the newest facility table, unless ``label`` was merged before."""
+    if label in store.labels():
         return
-    before = store.read(before=step)
-    merged = latest_version(before.unionByName(facility_rows(release)), ["facility_id"], ["last_release"])
-    store.write(merged, step)
+    merged = latest_version(store.read().unionByName(facility_rows(release)), ["facility_id"], ["last_release"])
+    store.write(merged, store.next_batch(), label=label)
 
 
 def quality_release_merge(spark: SparkSession, quality: DataFrame, work: str) -> DataFrame:
-    """Apply every release in ``release_date`` order; return the facility table."""
+    """Apply every release that ``work`` does not hold yet; return the facility table.
+
+    A release may arrive after newer ones: a facility keeps the latest release it appears in."""
     store = SnapshotStore(spark, f"{work}/facilities", FACILITY_SCHEMA)
-    for step, release in enumerate(release_dates(quality)):
-        upsert_release(store, quality.where(F.col("release_date") == F.lit(release)), step)
+    for release in release_dates(quality):
+        upsert_release(store, quality.where(F.col("release_date") == F.lit(release)), release.isoformat())
     return store.read()
 
 
@@ -78,84 +74,47 @@ QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY release_date DESC)
 # ---------------------------------------------------------------------------------------------
 # Rating changes as a stream
 
-_EVENT_SCHEMA = StructType([
+APPEARANCE_SCHEMA = StructType([
     StructField("facility_id", StringType()),
-    StructField("release_us", LongType()),
-    StructField("previous_us", LongType()),
-    StructField("previous_rating", IntegerType()),
-    StructField("new_rating", IntegerType()),
-])
-_STATE_SCHEMA = StructType([
-    StructField("last_us", LongType()),
-    StructField("last_rating", IntegerType()),
+    StructField("release_date", TimestampType()),
+    StructField("rating", IntegerType()),
 ])
 
 
-def rating_change_step():
-    """The per-facility state function: compare each new appearance with the one before it.
-
-    Built inside this factory so that it is shipped to Python workers by value: workers need
-    pandas, not this package.
-    """
-    columns = [f.name for f in _EVENT_SCHEMA.fields]
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).drop_duplicates("release_us").sort_values("release_us")
-        last_us, last_rating = state.get if state.exists else (None, None)
-        if last_us is not None:
-            rows = rows[rows["release_us"] > last_us]
-        releases = rows["release_us"].tolist()
-        ratings = [None if pd.isna(r) else int(r) for r in rows["rating"].tolist()]
-        prev_us = [last_us] + releases[:-1]
-        prev_rating = [last_rating] + ratings[:-1]
-        out = [
-            (key[0], rel, p_us, p_rat, rat)
-            for rel, rat, p_us, p_rat in zip(releases, ratings, prev_us, prev_rating)
-            if p_us is not None and rat != p_rat
-        ]
-        if releases:
-            state.update((releases[-1], ratings[-1]))
-        yield pd.DataFrame(out, columns=columns).astype(
-            {"release_us": "int64", "previous_us": "int64", "previous_rating": "Int32", "new_rating": "Int32"}
-        )
-
-    return step
-
-
 def start_rating_changes(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Start streaming rating releases from ``source`` into change events under ``work``."""
+    """Start streaming rating releases from ``source`` into facility appearances under ``work``."""
     reader = spark.readStream.schema(SCHEMAS["hospital_quality"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     appearances = reader.parquet(exact_glob(source)).select(
-        "facility_id", F.unix_micros("release_date").alias("release_us"),
-        parse_rating("hospital_overall_rating").alias("rating"),
-    )
-    events = appearances.groupBy("facility_id").applyInPandasWithState(
-        rating_change_step(), _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        "facility_id", "release_date", parse_rating("hospital_overall_rating").alias("rating")
     )
     writer = (
-        events.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{work}/rating_changes").option("checkpointLocation", f"{work}/rating_changes_checkpoint")
+        appearances.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{work}/appearances").option("checkpointLocation", f"{work}/appearances_checkpoint")
     )
     return start_with_trigger(writer, processing_time)
 
 
 def run_rating_changes(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
-    """Stream the releases that have arrived into change events; returns the events' path."""
+    """Stream the releases that have arrived into appearances; returns their path."""
     start_rating_changes(spark, source, work, max_files_per_trigger).awaitTermination()
-    return f"{work}/rating_changes"
+    return f"{work}/appearances"
 
 
 def rating_change_events(spark: SparkSession, path: str) -> DataFrame:
-    """The events written by :func:`run_rating_changes`, with timestamps restored."""
-    return spark.read.schema(_EVENT_SCHEMA).parquet(path).select(
-        "facility_id",
-        F.timestamp_micros("release_us").alias("release_date"),
-        F.timestamp_micros("previous_us").alias("previous_release"),
-        "previous_rating", "new_rating",
+    """Every change of a facility's rating between consecutive releases it appears in."""
+    seen = spark.read.schema(APPEARANCE_SCHEMA).parquet(path).dropDuplicates(["facility_id", "release_date"])
+    turn = Window.partitionBy("facility_id").orderBy("release_date")
+    compared = seen.select(
+        "facility_id", "release_date",
+        F.lag("release_date").over(turn).alias("previous_release"),
+        F.lag("rating").over(turn).alias("previous_rating"),
+        F.col("rating").alias("new_rating"),
     )
+    changed = ~F.col("previous_rating").eqNullSafe(F.col("new_rating"))
+    return compared.where(F.col("previous_release").isNotNull() & changed)
 
 
 RATING_CHANGE_EVENTS_SQL = f"""

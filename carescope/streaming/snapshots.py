@@ -25,6 +25,7 @@ _LOG_SCHEMA = StructType([
     StructField("batch", LongType()),
     StructField("part", StringType()),
     StructField("path", StringType()),
+    StructField("label", StringType()),
 ])
 _WHOLE = ""
 
@@ -47,14 +48,16 @@ class SnapshotStore:
     def _log(self) -> str:
         return f"{self.root}/commits"
 
-    def _commits(self) -> list[tuple[int, str, str]]:
-        """(batch, partition value, path) of every committed version; one row per commit."""
+    def _commits(self) -> list[tuple[int, str, str, str | None]]:
+        """(batch, partition value, path, label) of every committed version; one row per commit."""
         if self._known is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).collect()
-            except AnalysisException:
-                rows = []
-            self._known = [(r.batch, r.part, r.path) for r in rows]
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []  # nothing has been committed yet
+            self._known = [(r.batch, r.part, r.path, r.label) for r in rows]
         return self._known
 
     def _part(self, value) -> str:
@@ -63,7 +66,7 @@ class SnapshotStore:
     def version_paths(self, before: int | None = None) -> list[str]:
         """Paths of the newest committed version (per partition) older than batch ``before``."""
         best: dict[str, tuple[int, str]] = {}
-        for batch, part, path in self._commits():
+        for batch, part, path, _ in self._commits():
             if before is not None and batch >= before:
                 continue
             if part not in best or batch > best[part][0]:
@@ -82,7 +85,7 @@ class SnapshotStore:
     def partition_path(self, value, before: int) -> str | None:
         """Path of the newest committed version of partition ``value`` older than ``before``."""
         part = self._part(value)
-        chain = [(b, p) for b, v, p in self._commits() if v == part and b < before]
+        chain = [(b, p) for b, v, p, _ in self._commits() if v == part and b < before]
         return max(chain)[1] if chain else None
 
     def read_partition(self, value, before: int) -> DataFrame:
@@ -91,15 +94,23 @@ class SnapshotStore:
 
     def has_version(self, batch: int, value=None) -> bool:
         part = self._part(value)
-        return any(b == batch and v == part for b, v, _ in self._commits())
+        return any(b == batch and v == part for b, v, _, _ in self._commits())
 
-    def write(self, df: DataFrame, batch: int, value=None) -> None:
+    def labels(self) -> set[str]:
+        """Labels given to committed versions, such as the release that each one merged."""
+        return {label for *_, label in self._commits() if label is not None}
+
+    def next_batch(self) -> int:
+        """The number after the newest committed batch."""
+        return max((batch for batch, *_ in self._commits()), default=-1) + 1
+
+    def write(self, df: DataFrame, batch: int, value=None, label: str | None = None) -> None:
         """Commit ``df`` as the version of ``batch`` (of partition ``value``) unless one exists."""
         if self.has_version(batch, value):
             return
         folder = self.root if value is None else f"{self.root}/{self.partition}={value}"
         path = f"{folder}/v{batch:012d}-{uuid.uuid4().hex}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch, self._part(value), path)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(batch, self._part(value), path, label)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
-        self._commits().append((batch, self._part(value), path))
+        self._commits().append((batch, self._part(value), path, label))

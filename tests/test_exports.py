@@ -52,3 +52,12 @@ def test_full_study_run_writes_eleven_results(spark, tables, tmp_path):
     for name, df in expected.items():
         assert rows[name].rows == df.count(), name
         assert len(_parts(rows[name].path.removeprefix("file:"))) == 1
+
+
+def test_export_keeps_text_exactly(spark, tmp_path):
+    texts = [" CA ", 'say "hi", twice', "a,b", "tab\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, name string").repartition(3).orderBy("n")
+    path = x.write_csv_result(df, str(tmp_path / "r"))
+    with open(_parts(path)[0], newline="") as fh:
+        assert [r[1] for r in csv.reader(fh)][1:] == texts
+    assert [r.name for r in x.read_csv_result(spark, path, ["n", "name"]).orderBy("n").collect()] == texts

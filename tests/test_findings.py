@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+from decimal import Decimal
+
+import pytest
 from conftest import assert_same_rows
 from pyspark.sql import Row
 
@@ -91,3 +95,39 @@ def test_vulnerability_band_costs(tables, duck):
 def test_quality_band_costs(tables, duck):
     assert_same_rows(r.quality_band_costs(tables.hospital_costs, tables.hospital_quality), duck,
                      r.QUALITY_BAND_COSTS_SQL)
+
+
+COST_ROW = ("rndrng_prvdr_ccn string, rndrng_prvdr_state_abrvtn string, drg_cd string, drg_desc string, tot_dschrgs bigint, "
+            "avg_tot_pymt_amt decimal(12,2), data_year int, source_file string, received_at timestamp")
+
+
+def _costs(spark, rows):
+    at = datetime.datetime(2024, 1, 1)
+    return spark.createDataFrame(
+        [(h, s, c, t, n, p and Decimal(p), 2023, f"f{v}", at + datetime.timedelta(days=v)) for h, s, c, t, n, p, v in rows], COST_ROW)
+
+
+def test_costly_mix_is_not_a_costly_state(spark):
+    # AK treats only the dear condition, VT only the cheap one, CA both (one payment is missing).
+    rows = [("1", "AK", "001", "DEAR", 10, "95.00", 0), ("2", "VT", "002", "CHEAP", 10, "10.00", 0),
+            ("3", "CA", "001", "DEAR", 10, "105.00", 0), ("4", "CA", "002", "CHEAP", 10, None, 0)]
+    got = {r.state: (r.total_patients, str(r.avg_payment), str(r.expected_payment), str(r.adjusted_gap_pct))
+           for r in f.case_mix_adjusted_cost(_costs(spark, rows)).collect()}
+    assert got == {"AK": (10, "95.00", "100.00", "-5.0"), "VT": (10, "10.00", "5.00", "100.0"), "CA": (20, "52.50", "52.50", "0.0")}
+
+
+def test_restated_condition_text(spark):
+    # Hospital 1 is restated out of the condition, hospital 2 into it.
+    rows = [("1", "AK", "001", "X", 5, "10.00", 0), ("1", "AK", "001", "Y", 5, "20.00", 1),
+            ("2", "AK", "001", "Y", 7, "30.00", 0), ("2", "AK", "001", "X", 7, "40.00", 1)]
+    got = [(r.rndrng_prvdr_ccn, r.tot_dschrgs) for r in a.cost_rows(_costs(spark, rows), ["rndrng_prvdr_ccn"], condition="X").collect()]
+    assert got == [("2", 7)]
+
+
+def test_state_metric_correlations(spark, tables):
+    got = {(r.metric_x, r.metric_y): r for r in
+           f.state_metric_correlations(tables.hospital_costs, tables.community_vulnerability, tables.hospital_quality).collect()}
+    assert len(got) == 6
+    want = f.metric_correlation(a.cost_vs_quality(tables.hospital_costs, tables.hospital_quality)).first()
+    pair = got["avg_payment", "avg_quality_rating"]
+    assert pair.n == want.n and pair.r == pytest.approx(want.r) and pair.r2 == pytest.approx(want.r2)

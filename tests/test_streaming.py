@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_root
 
 from carescope.streaming import costs as cs
@@ -96,8 +98,8 @@ def test_quality_release_merge_idempotent(spark, tables, duck, tmp_path):
     assert_same_rows(first, duck, rs.QUALITY_RELEASE_MERGE_SQL)
     store = rs.SnapshotStore(spark, f"{work}/facilities", rs.FACILITY_SCHEMA)
     dates = rs.release_dates(quality)
-    # Applying the newest release again, as a new step, changes nothing.
-    rs.upsert_release(store, quality.where(quality.release_date == dates[-1]), len(dates))
+    # Applying the newest release again, under another label, changes nothing.
+    rs.upsert_release(store, quality.where(quality.release_date == dates[-1]), "again")
     assert_same_rows(store.read(), duck, rs.QUALITY_RELEASE_MERGE_SQL)
 
 
@@ -145,3 +147,27 @@ def test_daily_arrivals_keep_running(spark, cost_table, duck, tmp_path):
     finally:
         query.stop()
     assert_same_rows(cs.daily_arrivals_view(cs.daily_store(spark, work).read()), duck, cs.DAILY_ARRIVALS_SQL)
+
+
+# Made-up ratings: (facility, release, stars).
+RATINGS = [("1", "2024-01-31", "3"), ("1", "2024-04-24", "5"), ("1", "2024-07-31", "3"), ("2", "2024-04-24", "2")]
+
+
+def _releases(spark, wanted):
+    rows = [(f, "AK", stars, d) for f, d, stars in RATINGS if d in wanted]
+    df = spark.createDataFrame(rows, "facility_id string, state string, hospital_overall_rating string, d string")
+    return df.withColumn("release_date", F.to_timestamp("d")).drop("d")
+
+
+@pytest.mark.parametrize("order", list(itertools.permutations(sorted({d for _, d, _ in RATINGS}))))
+def test_releases_in_any_order(spark, tmp_path, order):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for i, release in enumerate(order):
+        merged = rs.quality_release_merge(spark, _releases(spark, order[: i + 1]), work)
+        _releases(spark, [release]).coalesce(1).write.mode("append").parquet(landing)
+        path = rs.run_rating_changes(spark, landing, work)
+    assert sorted((r.facility_id, r.overall_rating, str(r.last_release.date())) for r in merged.collect()) == [
+        ("1", 3, "2024-07-31"), ("2", 2, "2024-04-24")]
+    events = [(r.facility_id, str(r.release_date.date()), r.previous_rating, r.new_rating)
+              for r in rs.rating_change_events(spark, path).collect()]
+    assert sorted(events) == [("1", "2024-04-24", 3, 5), ("1", "2024-07-31", 5, 3)]
