@@ -31,7 +31,7 @@ LONGEST = 24  # longer words are read in overlapping parts
 SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|\n")
 SPACED = re.compile(r"(?<!\S)\w(?: \w){2,}(?!\S)")
 SIGNS = re.compile(r"[\W_]+")
-GROUP = 96
+GROUP = 48
 CACHE = 1_000_000
 PASSES = 4
 STEM = 8  # longest landmark
@@ -49,7 +49,7 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     Each pair of equal letters extends every shared subsequence that ends before it in both words, so one
     sum over all earlier pairs for each letter of the subsequence is enough.
     """
-    same = a[:, None] == b[None, :]
+    same = (a[:, None] == b[None, :]).astype(np.float32)
     price = np.float32(DECAY) ** (np.arange(len(a))[:, None] + np.arange(len(b))).astype(np.float32)
     part = same * (1 / price)[:, :, None, None]
     for _ in range(ORDER - 1):
@@ -214,7 +214,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel | None:
     return ToxicityModel(landmarks, whiten @ w[:-1], float(w[-1]), *_logistic(worst, toxic))
 
 
-def fit(docs: DataFrame, labels: DataFrame, docs_per_label: int = 1500) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, docs_per_label: int = 1000) -> ToxicityModel | None:
     """A model from at most ``docs_per_label`` documents of each label, picked by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are left out."""
