@@ -293,27 +293,34 @@ ORDER BY avg_quality_rating DESC NULLS FIRST, c.state
 PEER_COMPARISON_SQL = peer_comparison_sql()
 
 
-def rural_premium(costs: DataFrame, year: int = DEFAULT_YEAR, resolved: bool = False,
-                  by: Sequence[str] = ()) -> DataFrame:
-    """States whose rural hospitals are paid more than urban ones over all conditions.
+def rural_and_urban_cost(costs: DataFrame, year: int = DEFAULT_YEAR, resolved: bool = False,
+                         by: Sequence[str] = ()) -> DataFrame:
+    """Per state: the rounded weighted payments of rural and of urban rows, side by side.
 
-    Rows need a valid area code (1-10).  The weighted payment per (state, area) is rounded, then
-    rural and urban are pivoted side by side with conditional maxima; suburban is ignored.
+    Only rows with a valid area code (1-10) have an area, but every state with a current row is listed.
     ``by`` adds grouping columns ahead of the state (such as the condition code).
     """
     rows = cost_rows(costs, ["rndrng_prvdr_ruca", *by], year=year, resolved=resolved)
-    rows = rows.where(valid_ruca("rndrng_prvdr_ruca")).withColumn("area_type", area_type("rndrng_prvdr_ruca"))
-    rows = rows.where(F.col("area_type").isin("rural", "urban"))
-    per_area = rows.groupBy(*by, "state", "area_type").agg(
+    area = F.when(valid_ruca("rndrng_prvdr_ruca"), area_type("rndrng_prvdr_ruca"))
+    per_area = rows.groupBy(*by, "state", area.alias("area_type")).agg(
         decimal(weighted_mean("avg_tot_pymt_amt", "tot_dschrgs", 2), 20, 2).alias("cost")
     )
-    pivoted = per_area.groupBy(*by, "state").agg(
+    return per_area.groupBy(*by, "state").agg(
         F.max(F.when(F.col("area_type") == "rural", F.col("cost"))).alias("rural_cost"),
         F.max(F.when(F.col("area_type") == "urban", F.col("cost"))).alias("urban_cost"),
     )
+
+
+def rural_premium(costs: DataFrame, year: int = DEFAULT_YEAR, resolved: bool = False,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """States whose rural hospitals are paid more than urban ones over all conditions.
+
+    ``by`` compares them within further groups (such as the condition code).
+    """
     diff = F.col("rural_cost") - F.col("urban_cost")
     return (
-        pivoted.where(F.col("rural_cost") > F.col("urban_cost"))
+        rural_and_urban_cost(costs, year, resolved, by)
+        .where(F.col("rural_cost") > F.col("urban_cost"))
         .select(
             *by, "state", "rural_cost", "urban_cost",
             decimal(diff, 20, 2).alias("cost_difference"),
@@ -323,7 +330,7 @@ def rural_premium(costs: DataFrame, year: int = DEFAULT_YEAR, resolved: bool = F
     )
 
 
-def _rural_premium_sql(by: str = "") -> str:
+def rural_premium_sql(by: str = "") -> str:
     lead = f"{by}, " if by else ""
     return f"""
 WITH {q.current_costs(2023)},
@@ -341,7 +348,7 @@ ORDER BY rural_premium_pct DESC NULLS FIRST, {lead}state
 """
 
 
-RURAL_PREMIUM_SQL = _rural_premium_sql()
+RURAL_PREMIUM_SQL = rural_premium_sql()
 
 
 def cost_vs_vulnerability(costs: DataFrame, community: DataFrame, year: int = DEFAULT_YEAR,

@@ -18,9 +18,9 @@ from ..functions.cleaning import clean_state, is_numeric_rating
 from ..functions.measures import decimal, gap_pct, ratio, share_pct, weighted_mean, weighted_sum
 from ..operators.current import current_cost_rows, release_rows
 from ..operators.ranking import rank_within_groups
-from ..operators.rollups import cost_measures, cost_rollup
+from ..operators.rollups import cost_rollup
 from . import sqltext as q
-from .analyses import DEFAULT_CONDITION, DEFAULT_YEAR, cost_rows, rural_premium
+from .analyses import DEFAULT_CONDITION, DEFAULT_YEAR, cost_rows, rural_premium, rural_premium_sql
 
 CCN = "rndrng_prvdr_ccn"
 STATE = "rndrng_prvdr_state_abrvtn"
@@ -96,7 +96,7 @@ def rural_premium_by_condition(costs: DataFrame, year: int = DEFAULT_YEAR, resol
     return rural_premium(costs, year=year, resolved=resolved, by=["drg_cd"])
 
 
-RURAL_PREMIUM_BY_CONDITION_SQL = None  # set below from the shared statement
+RURAL_PREMIUM_BY_CONDITION_SQL = rural_premium_sql("drg_cd")
 
 
 def area_cost_by_state(costs: DataFrame, condition: str = DEFAULT_CONDITION, year: int = DEFAULT_YEAR,
@@ -206,14 +206,18 @@ FROM cur c LEFT JOIN drg_codes d ON c.drg_cd = d.drg_cd GROUP BY 1, 2, 3
 
 
 def body_system_costs(costs: DataFrame, drg_codes: DataFrame, resolved: bool = False) -> DataFrame:
-    """Weighted payment, patients, hospitals and codes per body-system group, type and year."""
+    """Weighted payment, patients, hospitals and codes per body-system group, type and year.
+
+    The codes of a group are gathered as a set, which the code list bounds; a second distinct count would
+    copy every row before the shuffle.
+    """
     rows = current_cost_rows(costs, ["tot_dschrgs", "avg_tot_pymt_amt"], resolved=resolved)
     groups = drg_codes.select("drg_cd", "mdc_cd", "drg_type")
     joined = rows.join(groups, "drg_cd", "inner")
     return joined.groupBy("data_year", "mdc_cd", "drg_type").agg(
         F.sum("tot_dschrgs").alias("total_patients"),
         F.count_distinct(CCN).alias("num_hospitals"),
-        F.count_distinct("drg_cd").alias("num_conditions"),
+        F.size(F.collect_set("drg_cd")).cast("bigint").alias("num_conditions"),
         decimal(weighted_mean("avg_tot_pymt_amt", "tot_dschrgs", 2), 20, 2).alias("avg_payment"),
     )
 
@@ -324,23 +328,27 @@ def regional_cost_rollup(costs: DataFrame, state_codes: DataFrame, year: int = D
                          code: str | None = None, resolved: bool = False) -> DataFrame:
     """Weighted payment with state, division, region and national subtotals in one result.
 
-    One ``ROLLUP`` over (region, division, state): the grouping sets are expanded before the
-    partial aggregate, so each level is computed from the underlying rows in the same pass.
+    The rows are summed per hospital first, so ``ROLLUP`` copies only hospitals for its four levels.
     """
-    rows = cost_rows(costs, year=year, resolved=resolved)
     if code is not None:
-        rows = current_cost_rows(costs, [STATE, "tot_dschrgs", "avg_tot_pymt_amt"], year=year,
-                                 resolved=resolved).where(F.col("drg_cd") == F.lit(code)) \
-            .withColumnRenamed(STATE, "state")
+        costs = costs.where(F.col("drg_cd") == F.lit(code))
+    hospitals = cost_rows(costs, year=year, resolved=resolved).groupBy("state", CCN).agg(
+        F.sum("tot_dschrgs").alias("patients"), weighted_sum("avg_tot_pymt_amt", "tot_dschrgs").alias("paid")
+    )
     regions = state_codes.select(F.col("state_abbr").alias("state"), "census_region", "census_division")
-    joined = rows.join(regions, "state", "inner")
     level = (
         F.when(F.grouping_id() == 0, "state").when(F.grouping_id() == 1, "division")
         .when(F.grouping_id() == 3, "region").otherwise("national")
     )
     return (
-        joined.rollup("census_region", "census_division", "state")
-        .agg(*cost_measures(), level.alias("level"))
+        hospitals.join(regions, "state", "inner")
+        .rollup("census_region", "census_division", "state")
+        .agg(
+            level.alias("level"),
+            F.sum("patients").alias("total_patients"),
+            F.count_distinct(CCN).alias("num_hospitals"),
+            decimal(ratio(F.sum("paid"), F.sum("patients"), 2), 20, 2).alias("avg_payment"),
+        )
         .select("level", "census_region", "census_division", "state", "total_patients", "num_hospitals",
                 "avg_payment")
     )
@@ -720,12 +728,3 @@ COST_SLICE_SQL = f"""
 WITH {q.current_costs(2023)}
 SELECT rndrng_prvdr_state_abrvtn AS state, drg_cd, {q.cost_measures()} FROM cur GROUP BY 1, 2
 """
-
-
-def _rpbc_sql() -> str:
-    from .analyses import _rural_premium_sql
-
-    return _rural_premium_sql("drg_cd")
-
-
-RURAL_PREMIUM_BY_CONDITION_SQL = _rpbc_sql()

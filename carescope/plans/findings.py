@@ -163,14 +163,11 @@ SELECT CAST(COUNT(*) AS BIGINT) n, CAST(COUNT(*) FILTER (WHERE avg_vulnerability
 def premium_prevalence(costs: DataFrame, year: int = a.DEFAULT_YEAR, resolved: bool = False) -> DataFrame:
     """``num_states, num_premium_states, share_pct``: states whose rural hospitals are paid more.
 
-    The states of the year's current rows are left-joined, state by state, with the premium states.
+    One rollup per state gives both counts, so the year is resolved once.
     """
-    rows = current_cost_rows(costs, [STATE], year=year, resolved=resolved)
-    states = rows.where(F.col(STATE).isNotNull()).select(F.col(STATE).alias("state")).distinct()
-    premium = a.rural_premium(costs, year=year, resolved=resolved).select("state", F.lit(True).alias("premium"))
-    return states.join(premium, "state", "left").agg(
-        F.count(F.lit(1)).alias("num_states"),
-        F.count("premium").alias("num_premium_states"),
+    return a.rural_and_urban_cost(costs, year, resolved).agg(
+        F.count("state").alias("num_states"),
+        F.count_if(F.col("rural_cost") > F.col("urban_cost")).alias("num_premium_states"),
     ).select(
         "num_states", "num_premium_states",
         decimal(share_pct("num_premium_states", "num_states", 0), 20, 0).alias("share_pct"),

@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from ..functions.bands import valid_ruca
 from ..functions.cleaning import MISSING_MARKER, clean_state, is_numeric_rating, null_sentinel, parse_rating
 from ..operators.current import current_cost_rows, release_rows
-from ..schemas import COMMUNITY_MEASURES, COMMUNITY_VULNERABILITY, COST_KEY, HOSPITAL_COSTS
+from ..schemas import COMMUNITY_MEASURES, COMMUNITY_VULNERABILITY, COST_KEY, COST_VERSION_ORDER, HOSPITAL_COSTS
 from ..sources.writers import read_written, write_table
 from . import sqltext as q
 
@@ -235,14 +235,17 @@ def _count_if(cond: Column) -> Column:
 
 def cleaning_audit(costs: DataFrame, community: DataFrame, quality: DataFrame) -> DataFrame:
     """Values each cleaning rule touches, per table and rule; every rule appears, 0 if unused."""
-    copies = costs.groupBy(*costs.columns).agg(F.count(F.lit(1)).alias("n"))
-    versions = copies.groupBy(*COST_KEY).agg(F.count(F.lit(1)).alias("v"))
-    current = current_cost_rows(costs, ["tot_dschrgs", "avg_tot_pymt_amt", "rndrng_prvdr_ruca"])
-    cost_parts = [
-        _one_row_counts(copies, "hospital_costs", {"exact_repeat": F.sum(F.col("n") - 1)}),
-        _one_row_counts(versions, "hospital_costs", {"superseded": F.sum(F.col("v") - 1)}),
-        _one_row_counts(current, "hospital_costs", {name: _count_if(cond) for name, cond in cost_rules()}),
-    ]
+    # A delivered file holds one version of a key, so a key's files count its distinct rows: one aggregate
+    # gives the copies, the superseded versions and the current row.
+    current = F.max_by(F.struct("tot_dschrgs", "avg_tot_pymt_amt", "rndrng_prvdr_ruca"), F.struct(*COST_VERSION_ORDER))
+    keys = costs.groupBy(*COST_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.size(F.collect_set("source_file")).alias("v"), current.alias("row")
+    ).select("n", "v", "row.*")
+    cost_part = _one_row_counts(keys, "hospital_costs", {
+        "exact_repeat": F.sum(F.col("n") - F.col("v")),
+        "superseded": F.sum(F.col("v") - 1),
+        **{name: _count_if(cond) for name, cond in cost_rules()},
+    })
     marker = sum((F.when(F.col(c) == MISSING_MARKER, 1).otherwise(0) for c in _MEASURES), F.lit(0))
     community_part = _one_row_counts(community, "community_vulnerability", {"missing_marker": F.sum(marker)})
     q_copies = quality.groupBy(*quality.columns).agg(F.count(F.lit(1)).alias("n"))
@@ -255,10 +258,7 @@ def cleaning_audit(costs: DataFrame, community: DataFrame, quality: DataFrame) -
             "state_not_clean": _count_if(~F.col("state").eqNullSafe(clean_state("state"))),
         },
     )
-    out = cost_parts[0]
-    for part in [*cost_parts[1:], community_part, quality_part]:
-        out = out.unionByName(part)
-    return out
+    return cost_part.unionByName(community_part).unionByName(quality_part)
 
 
 CLEANING_AUDIT_SQL = f"""

@@ -1,9 +1,9 @@
 """Cost releases read as a stream.
 
 * :func:`run_cost_upsert` keeps the curated cost table current: each micro-batch is resolved to its
-  own winners per key (map-side partial aggregation), then merged with the table's current
-  version of every service year the batch touches; a row older than the stored version of its
-  key loses the merge and is ignored.  With ``with_rollup`` it also keeps the per-state payment
+  own winners per key (map-side partial aggregation), then merged with the current version of the
+  table's parts (service year and hospital hash) that the batch touches; a row older than the stored
+  version of its key loses the merge and is ignored.  With ``with_rollup`` it also keeps the per-state payment
   rollup current by *retraction*: for every key a batch touches, the stored version's
   contribution is subtracted and the winner's added, at (state, year, hospital) grain.
 * :func:`run_arrival_log` appends every delivered row's file and arrival time to an append-only
@@ -30,6 +30,7 @@ from ..functions.measures import decimal, ratio, utc_date, whole_days_between
 from ..operators.current import latest_version
 from ..plans import sqltext as q
 from ..schemas import COST_KEY, COST_VERSION_ORDER, SCHEMAS
+from ..session import checkpoint_root
 from .snapshots import SnapshotStore
 
 CCN = "rndrng_prvdr_ccn"
@@ -46,7 +47,11 @@ ROLLUP_SCHEMA = StructType([
     StructField("paid_rows", LongType()),
     StructField("paid_weighted", DecimalType(38, 2)),
 ])
+#: Parts of a service year's rows; a late row rewrites one of them.
+HOSPITAL_PARTS = 32
 LATE_AFTER_DAYS = 30
+#: Files up to which their first arrivals are broadcast.
+BROADCAST_FILES = 100_000
 
 
 def exact_glob(path: str) -> str:
@@ -98,35 +103,38 @@ def _sum_contributions(rows: DataFrame) -> DataFrame:
 
 def merge_cost_batch(curated: SnapshotStore, batch: DataFrame, batch_id: int,
                      rollup: SnapshotStore | None = None) -> None:
-    """Merge one micro-batch into the curated table (and the rollup) as version ``batch_id``."""
+    """Merge one micro-batch into the curated table (and the rollup) as version ``batch_id``.
+
+    Only the parts that hold the batch's hospitals and years are read and rewritten."""
+    if curated.has_version(batch_id) and (rollup is None or rollup.has_version(batch_id)):
+        return
     winners = latest_version(batch.select(*CURATED_COLUMNS), COST_KEY, COST_VERSION_ORDER).persist()
     try:
-        years = [r[0] for r in winners.select("data_year").distinct().collect()]
-        for year in sorted(years):
-            done = curated.has_version(batch_id, year) and (rollup is None or rollup.has_version(batch_id, year))
-            if done:
-                continue
-            fresh = winners.where(F.col("data_year") == F.lit(year))
-            # The first batch of a year has nothing to merge with: its winners are the table.
-            first = curated.partition_path(year, before=batch_id) is None
-            before = curated.read_partition(year, before=batch_id)
-            merged = fresh if first else latest_version(before.unionByName(fresh), COST_KEY, COST_VERSION_ORDER)
-            if rollup is not None:
-                touched = fresh.select(*COST_KEY)
-                new = fresh if first else merged.join(touched, list(COST_KEY), "left_semi")
-                changed = rollup.read_partition(year, before=batch_id).unionByName(_contributions(new, 1))
-                if not first:
-                    old = before.join(touched, list(COST_KEY), "left_semi")
-                    changed = changed.unionByName(_contributions(old, -1))
-                rollup.write(_sum_contributions(changed), batch_id, year)
-            curated.write(merged, batch_id, year)
+        parts = curated.parts(winners)
+        if not parts:
+            return
+        # The first batch of all its parts has nothing to merge with: its winners are the table.
+        first = not curated.version_paths(batch_id, parts)
+        before = curated.read(batch_id, parts)
+        merged = winners if first else latest_version(before.unionByName(winners), COST_KEY, COST_VERSION_ORDER)
+        if rollup is not None:
+            touched = winners.select(*COST_KEY)
+            new = winners if first else merged.join(touched, list(COST_KEY), "left_semi")
+            changed = rollup.read(batch_id, parts).unionByName(_contributions(new, 1))
+            if not first:
+                old = before.join(touched, list(COST_KEY), "left_semi")
+                changed = changed.unionByName(_contributions(old, -1))
+            rollup.write(_sum_contributions(changed), batch_id, parts)
+        curated.write(merged, batch_id, parts)
     finally:
         winners.unpersist()
 
 
 def cost_stores(spark: SparkSession, work: str) -> tuple[SnapshotStore, SnapshotStore]:
-    return (SnapshotStore(spark, f"{work}/hospital_costs", CURATED_SCHEMA, "data_year"),
-            SnapshotStore(spark, f"{work}/state_rollup", ROLLUP_SCHEMA, "data_year"))
+    """The curated table and the rollup, both split by service year and a hash of the hospital."""
+    part = F.concat_ws("-", "data_year", F.pmod(F.xxhash64(CCN), F.lit(HOSPITAL_PARTS)))
+    return (SnapshotStore(spark, f"{work}/hospital_costs", CURATED_SCHEMA, part),
+            SnapshotStore(spark, f"{work}/state_rollup", ROLLUP_SCHEMA, part))
 
 
 def start_cost_upsert(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
@@ -206,10 +214,13 @@ def run_arrival_log(spark: SparkSession, source: str, work: str, max_files_per_t
 def late_arrival_report(arrivals: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per file: rows, first arrival, rows more than ``late_after_days`` after it, longest delay.
 
-    The first arrival per file (one row per file) is joined back to every row, so no file's rows
-    are gathered into one task beyond the final partial-aggregated counts.
+    The first arrivals, one row per file, are computed once and broadcast, so that no file's rows are gathered
+    in one task; beyond ``BROADCAST_FILES`` files a shuffle spreads the rows well.
     """
-    first = arrivals.groupBy("source_file").agg(F.min("received_at").alias("first_received"))
+    checkpoint_root(arrivals.sparkSession)
+    first = arrivals.groupBy("source_file").agg(F.min("received_at").alias("first_received")).checkpoint()
+    if first.count() <= BROADCAST_FILES:
+        first = F.broadcast(first)
     limit = F.col("first_received") + F.make_dt_interval(F.lit(late_after_days))
     return (
         arrivals.join(first, "source_file")

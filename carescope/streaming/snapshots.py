@@ -1,24 +1,24 @@
 """Versioned Parquet snapshots: the curated tables that streams merge into.
 
-A stream's ``foreachBatch`` sink merges micro-batch ``b`` into the table and writes the result as
-a new version folder for ``b``; the version counts once a row naming it is appended to the
-store's commit log (a small Parquet table written by Spark after the version's own write has
-committed).  A batch replayed after a restart finds its version in the log and is skipped, and a
-folder left half-written by a crash is never in the log, so a restart neither loses nor doubles
-rows.  Nothing is deleted: old versions stay until their owner removes them.
-
-The table can be split by one partition column (the service year of cost rows): each partition
-value has its own chain of versions and a batch rewrites only the partitions it touches, because
-a yearly release restates rows of its own year only.
+A stream's ``foreachBatch`` sink merges micro-batch ``b`` into the table and writes the result as a new version
+folder for ``b``; the version counts once rows naming it are appended to the store's commit log (a small Parquet
+table written by Spark after the version's own write has committed).  Batches come in order, so a batch replayed
+after a restart is known by its number and skipped, and a folder left half-written by a crash is never in the log:
+a restart neither loses nor doubles rows.  Nothing is deleted: old versions stay until their owner removes them.
+
+A table can be split into parts by an expression over its columns.  Each part has its own chain of versions, and a
+batch rewrites only the parts it touches, all of them in one write.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _LOG_SCHEMA = StructType([
@@ -27,90 +27,102 @@ _LOG_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("label", StringType()),
 ])
-_WHOLE = ""
+_WHOLE = "all"
+#: Versions of a part that are remembered: the newest, and the one that a replay of its batch starts from.
+_KEPT = 2
 
 
 @dataclass
 class SnapshotStore:
-    """Versions of one table under ``root``; ``partition`` names the optional split column.
+    """Versions of one table under ``root``; ``split`` is the optional expression that names a row's part.
 
-    The commit log is read once per store object and extended by its own commits: one stream
-    query is the only writer of its store.
+    The commit log is read once per store object and extended by its own commits: one stream query is the only
+    writer of its store.  The split must stay the same for the life of a store.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
-    partition: str | None = None
-    _known: list | None = field(default=None, repr=False)
+    split: Column | None = None
+    _known: dict[str, list[tuple[int, str]]] | None = field(default=None, repr=False)
+    _labels: set[str] = field(default_factory=set, repr=False)
 
     @property
     def _log(self) -> str:
         return f"{self.root}/commits"
 
-    def _commits(self) -> list[tuple[int, str, str, str | None]]:
-        """(batch, partition value, path, label) of every committed version; one row per commit."""
+    def _commits(self) -> dict[str, list[tuple[int, str]]]:
+        """The newest versions (batch, path) of every part, oldest first."""
         if self._known is None:
+            self._known = {}
+            newest = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("batch")))
             try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).collect()
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log).withColumn("nth", newest)
             except AnalysisException as error:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
-                rows = []  # nothing has been committed yet
-            self._known = [(r.batch, r.part, r.path, r.label) for r in rows]
+                return self._known  # nothing has been committed yet
+            for r in log.where((F.col("nth") <= _KEPT) | F.col("label").isNotNull()).orderBy("batch").collect():
+                self._remember(r["batch"], r["part"], r["path"], r["label"])
         return self._known
 
-    def _part(self, value) -> str:
-        return _WHOLE if value is None else str(value)
-
-    def version_paths(self, before: int | None = None) -> list[str]:
-        """Paths of the newest committed version (per partition) older than batch ``before``."""
-        best: dict[str, tuple[int, str]] = {}
-        for batch, part, path, _ in self._commits():
-            if before is not None and batch >= before:
-                continue
-            if part not in best or batch > best[part][0]:
-                best[part] = (batch, path)
-        return [path for _, path in best.values()]
-
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _remember(self, batch: int, part: str, path: str, label: str | None) -> None:
+        self._known[part] = [*self._known.get(part, []), (batch, path)][-_KEPT:]
+        if label is not None:
+            self._labels.add(label)
+
+    def parts(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` belong to."""
+        if self.split is None:
+            return [_WHOLE]
+        return sorted(r[0] for r in rows.select(self.split.cast("string")).distinct().collect())
+
+    def version_paths(self, before: int | None = None, parts: Collection[str] | None = None) -> list[str]:
+        """Paths of the newest committed version of each part (default: of all) older than batch ``before``."""
+        found = []
+        for part, versions in self._commits().items():
+            older = [path for batch, path in versions if before is None or batch < before]
+            if older and (parts is None or part in parts):
+                found.append(older[-1])
+        return found
+
+    def read(self, before: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its parts, as of the last batch before ``before`` (default: the newest)."""
+        paths = self.version_paths(before, parts)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the last batch before ``before`` (default: the newest); empty if none."""
-        return self._read(self.version_paths(before))
-
-    def partition_path(self, value, before: int) -> str | None:
-        """Path of the newest committed version of partition ``value`` older than ``before``."""
-        part = self._part(value)
-        chain = [(b, p) for b, v, p, _ in self._commits() if v == part and b < before]
-        return max(chain)[1] if chain else None
-
-    def read_partition(self, value, before: int) -> DataFrame:
-        path = self.partition_path(value, before)
-        return self._read([path] if path else [])
-
-    def has_version(self, batch: int, value=None) -> bool:
-        part = self._part(value)
-        return any(b == batch and v == part for b, v, _, _ in self._commits())
+    def has_version(self, batch: int) -> bool:
+        """Whether ``batch`` has been committed."""
+        return batch < self.next_batch()
 
     def labels(self) -> set[str]:
         """Labels given to committed versions, such as the release that each one merged."""
-        return {label for *_, label in self._commits() if label is not None}
+        self._commits()
+        return self._labels
 
     def next_batch(self) -> int:
         """The number after the newest committed batch."""
-        return max((batch for batch, *_ in self._commits()), default=-1) + 1
+        return max((versions[-1][0] for versions in self._commits().values()), default=-1) + 1
+
+    def write(self, df: DataFrame, batch: int, parts: Collection[str] = (_WHOLE,), label: str | None = None) -> None:
+        """Commit ``df`` as the version of ``batch`` of ``parts``, unless that batch has been committed.
 
-    def write(self, df: DataFrame, batch: int, value=None, label: str | None = None) -> None:
-        """Commit ``df`` as the version of ``batch`` (of partition ``value``) unless one exists."""
-        if self.has_version(batch, value):
+        ``df`` replaces these parts: it holds all their rows, at least one for each, and none of other parts."""
+        if self.has_version(batch):
             return
-        folder = self.root if value is None else f"{self.root}/{self.partition}={value}"
-        path = f"{folder}/v{batch:012d}-{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch, self._part(value), path, label)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log)
-        self._commits().append((batch, self._part(value), path, label))
+        path = f"{self.root}/v{batch:012d}-{uuid.uuid4().hex}"
+        rows = df.select(*self.schema.fieldNames())
+        if self.split is None:
+            rows.write.mode("errorifexists").parquet(path)
+            written = {_WHOLE: path}
+        else:
+            # Rebalancing gives each part few files, and a large part more than one task.
+            rows = rows.withColumn("_part", self.split.cast("string")).hint("rebalance", "_part")
+            rows.write.mode("errorifexists").partitionBy("_part").parquet(path)
+            written = {part: f"{path}/_part={part}" for part in parts}
+        entries = [(batch, part, where, label) for part, where in written.items()]
+        self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        for entry in entries:
+            self._remember(*entry)

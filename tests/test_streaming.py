@@ -122,17 +122,30 @@ def test_snapshot_store_ignores_uncommitted_versions(spark, tmp_path):
 
     schema = StructType([StructField("k", LongType()), StructField("y", LongType())])
     root = str(tmp_path / "store")
-    store = SnapshotStore(spark, root, schema, "y")
-    store.write(spark.createDataFrame([(1, 2023)], schema), 0, 2023)
-    store.write(spark.createDataFrame([(2, 2023)], schema), 1, 2023)
-    store.write(spark.createDataFrame([(3, 2024)], schema), 1, 2024)
+    store = SnapshotStore(spark, root, schema, F.col("y"))
+    store.write(spark.createDataFrame([(1, 2023)], schema), 0, ["2023"])
+    store.write(spark.createDataFrame([(2, 2023), (3, 2024)], schema), 1, ["2023", "2024"])
     # A folder left by a crash before its commit, and a replay of a committed batch.
-    spark.createDataFrame([(99, 2023)], schema).write.parquet(f"{root}/y=2023/v{2:012d}-{'0' * 32}")
-    store.write(spark.createDataFrame([(98, 2023)], schema), 1, 2023)
-    fresh = SnapshotStore(spark, root, schema, "y")
+    spark.createDataFrame([(99, 2023)], schema).write.parquet(f"{root}/v{2:012d}-{'0' * 32}/_part=2023")
+    store.write(spark.createDataFrame([(98, 2023)], schema), 1, ["2023"])
+    fresh = SnapshotStore(spark, root, schema, F.col("y"))
     assert sorted(tuple(r) for r in fresh.read().collect()) == [(2, 2023), (3, 2024)]
     assert sorted(tuple(r) for r in fresh.read(before=1).collect()) == [(1, 2023)]
-    assert fresh.has_version(1, 2024) and not fresh.has_version(2, 2023)
+    assert [tuple(r) for r in fresh.read(parts=["2024"]).collect()] == [(3, 2024)]
+    assert fresh.has_version(1) and not fresh.has_version(2)
+
+
+def test_late_rows_rewrite_only_their_hospitals(spark, tables, tmp_path):
+    curated, rollup = cs.cost_stores(spark, str(tmp_path / "work"))
+    rows = tables.hospital_costs
+    cs.merge_cost_batch(curated, rows, 0, rollup)
+    before = {store.root: set(store.version_paths()) for store in (curated, rollup)}
+    late = rows.where(F.col("data_year") == 2023).limit(1).withColumn("received_at", F.lit("2031-01-01").cast("timestamp"))
+    cs.merge_cost_batch(curated, late, 1, rollup)
+    for store in (curated, rollup):
+        now = set(store.version_paths())
+        assert len(now) == len(before[store.root]) > 32 and len(now - before[store.root]) == 1
+    assert curated.read().where("received_at > '2030-01-01'").count() == 1
 
 
 def test_daily_arrivals_keep_running(spark, cost_table, duck, tmp_path):
