@@ -6,11 +6,14 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ..session import new_work_dir
 
-#: Rows up to which a work table may be broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Bytes up to which a work table may be broadcast; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
+#: What a row takes beside its texts and arrays.
+ROW_BYTES = 64
 
 
 def work_table(df: DataFrame, name: str) -> DataFrame:
@@ -23,9 +26,21 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``table`` marked for broadcast if it has at most ``max_rows`` rows, else as it is."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def small_side(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``table`` marked for broadcast if its rows take at most ``max_bytes``, else as it is.
+
+    The bytes are summed over all rows, with those of texts and of arrays of texts or numbers."""
+    size = F.lit(ROW_BYTES)
+    for field in table.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            size += F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            texts = isinstance(field.dataType.elementType, StringType)
+            size += F.coalesce(F.octet_length(F.array_join(value, "")) if texts else F.lit(0), F.lit(0))
+            size += F.greatest(F.size(value), F.lit(0)) * 8
+    total = table.agg(F.sum(size.cast("long"))).first()[0] or 0
+    return F.broadcast(table) if total <= max_bytes else table
 
 
 def ascii_lower(text: Column) -> Column:
