@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, breakdowns, exports, findings, ingest, models, regions, statistics, trends
+from .plans import analyses, breakdowns, comparisons, exports, findings, ingest, models, regions, statistics, trends
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -410,3 +410,27 @@ def rating_change_events(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     path = rating_streams.run_rating_changes(spark, t.path("hospital_quality"), new_work_dir(spark, "rating_change_events"))
     return rating_streams.rating_change_events(spark, path)
+
+
+# Comparisons -------------------------------------------------------------------------------
+
+
+def county_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return regions.county_cost_rollup(t.hospital_costs, t.zip_counties, t.community_vulnerability)
+
+
+def cheaper_equal_care(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return comparisons.cheaper_equal_care(t.hospital_costs, t.hospital_quality)
+
+
+def payment_variance_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.payment_variance_sources(_t(spark, folder).hospital_costs)
+
+
+def study_release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return comparisons.study_release_changes(
+        spark, t.hospital_costs, t.community_vulnerability, t.hospital_quality, new_work_dir(spark, "study_release_changes")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import quality_category, vulnerability_category
 from ..functions.measures import decimal, ratio, weighted_sum
-from ..operators.current import release_rows
+from ..operators.current import current_cost_rows, release_rows
 from ..operators.rollups import clean_community, community_measures
 from ..schemas import COMMUNITY_MEASURES
 from . import analyses as a
@@ -112,6 +112,48 @@ FROM com GROUP BY stcnty
 """
 
 
+def county_cost_rollup(costs: DataFrame, zip_counties: DataFrame, community: DataFrame, year: int = a.DEFAULT_YEAR,
+                       resolved: bool = False) -> DataFrame:
+    """Weighted payment per state and county beside the county's population and vulnerability.
+
+    A postal code counts for the county that holds most of its addresses in the hospital's state (ties to the
+    smaller county id).  Hospitals whose postal code is not listed make up a row without a county.  Costs are
+    summed per hospital and postal code before they meet the list.
+    """
+    hospitals = (
+        current_cost_rows(costs, [a.STATE, "rndrng_prvdr_zip5", PAYMENT, DISCHARGES], year=year, resolved=resolved)
+        .groupBy(F.col(a.STATE).alias("state"), F.col("rndrng_prvdr_zip5").alias("zip5"), "rndrng_prvdr_ccn")
+        .agg(F.sum(DISCHARGES).alias("patients"), weighted_sum(PAYMENT, DISCHARGES).alias("paid"))
+    )
+    county = zip_counties.groupBy("zip5", F.col("state_abbr").alias("state")).agg(
+        F.max_by("stcnty", F.struct("addr_share", -F.col("stcnty"))).alias("stcnty")
+    )
+    needs = county_vulnerability_rollup(community).select("stcnty", "total_population", "avg_vulnerability")
+    return (
+        hospitals.join(county, ["zip5", "state"], "left")
+        .groupBy("state", "stcnty", "rndrng_prvdr_ccn").agg(F.sum("patients").alias("patients"), F.sum("paid").alias("paid"))
+        .groupBy("state", "stcnty").agg(
+            F.sum("patients").alias("total_patients"),
+            F.count("rndrng_prvdr_ccn").alias("num_hospitals"),
+            decimal(ratio(F.sum("paid"), F.sum("patients"), 2), 20, 2).alias("avg_payment"),
+        )
+        .join(needs, "stcnty", "left")
+        .select("state", "stcnty", "total_patients", "num_hospitals", "avg_payment", "total_population", "avg_vulnerability")
+    )
+
+
+COUNTY_COST_ROLLUP_SQL = f"""
+WITH {q.current_costs(2023)},
+z AS (SELECT zip5, state_abbr, stcnty FROM zip_counties
+      QUALIFY row_number() OVER (PARTITION BY zip5, state_abbr ORDER BY addr_share DESC, stcnty) = 1),
+c AS (SELECT rndrng_prvdr_state_abrvtn AS state, stcnty, {q.cost_measures()}
+      FROM cur LEFT JOIN z ON rndrng_prvdr_zip5 = zip5 AND rndrng_prvdr_state_abrvtn = state_abbr GROUP BY 1, 2),
+v AS ({COUNTY_VULNERABILITY_ROLLUP_SQL})
+SELECT c.state, c.stcnty, total_patients, num_hospitals, avg_payment, total_population, avg_vulnerability
+FROM c LEFT JOIN v ON c.stcnty = v.stcnty
+"""
+
+
 def vulnerability_band_costs(costs: DataFrame, community: DataFrame, year: int = a.DEFAULT_YEAR,
                              resolved: bool = False) -> DataFrame:
     """Weighted payment of the hospitals in the states of each vulnerability band."""

@@ -102,12 +102,20 @@ STATE_CODES = _schema(
     ("census_division", StringType()),
 )
 
+ZIP_COUNTIES = _schema(
+    ("zip5", StringType()),
+    ("state_abbr", StringType()),
+    ("stcnty", LongType()),
+    ("addr_share", DecimalType(5, 4)),
+)
+
 SCHEMAS = {
     "hospital_costs": HOSPITAL_COSTS,
     "hospital_quality": HOSPITAL_QUALITY,
     "community_vulnerability": COMMUNITY_VULNERABILITY,
     "drg_codes": DRG_CODES,
     "state_codes": STATE_CODES,
+    "zip_counties": ZIP_COUNTIES,
 }
 
 # Key of a cost row: one hospital, one condition code, one service year.

@@ -81,3 +81,7 @@ class StudyTables:
     @property
     def state_codes(self) -> DataFrame:
         return self.table("state_codes")
+
+    @property
+    def zip_counties(self) -> DataFrame:
+        return self.table("zip_counties")

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("hospital_costs", "hospital_quality", "community_vulnerability", "drg_codes", "state_codes")
+TABLES = ("hospital_costs", "hospital_quality", "community_vulnerability", "drg_codes", "state_codes", "zip_counties")
 
 
 def data_root() -> str:
