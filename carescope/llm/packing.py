@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 #: Ranks of the byte-level vocabulary in the tokenizer folder, with the pattern that splits texts for it.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The vocabulary's special token, which is one id also where a text spells it out.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Id that ends every document.
 END = 1
 #: Documents whose remainders are packed together.
@@ -36,9 +38,9 @@ PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long
 
 
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Encoder of a rank file's content.  It has no special tokens: their names in a text are ordinary text."""
+    """Encoder of a rank file's content."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=SPECIAL)
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
@@ -127,7 +129,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, cut: bool = True, toke
             key_type = batch.column(0).type
             for key, text in zip(batch.column(0), batch.column(1)):
                 keys.append(key.as_py())
-                block.append(np.append(encode(text.as_py() or ""), END).astype("<u4"))
+                block.append(np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4"))
                 if len(block) == BLOCK:
                     yield flush()
                     keys, block = [], []

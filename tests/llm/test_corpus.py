@@ -138,12 +138,14 @@ def test_passages(spark, docs, texts):
         assert (got[doc].text, got[doc].n_removed) == (" ".join(x for i, x in enumerate(w) if i not in gone), len(gone))
 
 
-def test_packing_round_trip(docs, texts):
+def test_packing_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     import os
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]).coalesce(1), capacity=64).collect()
+    texts = texts | {1000: "one  <|endoftext|> two<|endoftext|>\u2003<|endo", 1001: "\r\n \x85\u3000don't 12三 \u0301x\ufeff \U0001f600 "}
+    rows = [(doc, text, "x", 1) for doc, text in texts.items()]
+    rows = pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(1), capacity=64).collect()
     pieces, sequences = defaultdict(dict), defaultdict(dict)
     for r in rows:
         pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
