@@ -24,8 +24,9 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines of 20 characters or more that three documents hold, but for one of them."""
-    return dedup_lines(docs, min_length=20, min_docs=3).select(*docs.columns)
+    """Drop lines of 20 characters or more that three documents hold, but for one of them, and count ``n_chars`` anew."""
+    kept = dedup_lines(docs, min_length=20, min_docs=3)
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
