@@ -64,7 +64,8 @@ def fingerprints(docs: DataFrame, shingle: int = 5) -> DataFrame:
 
 def spanning_forest(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what fingerprints of ``a`` and ``b`` within ``radius`` bits connect, at most one a node."""
-    near = np.bitwise_count(a[:, None] ^ b[None, :]) <= radius
+    # Unsigned, as the bits of a negative number would be counted in its absolute value.
+    near = np.bitwise_count(a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None, :]) <= radius
     rows, cols = np.nonzero(near)
     if not len(rows):
         return a[:0], a[:0]

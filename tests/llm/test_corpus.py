@@ -18,7 +18,7 @@ from carescope.llm.decontamination import contamination, decontaminate
 from carescope.llm.html_text import extract_text
 from carescope.llm.line_dedup import LineRuns, dedup_lines
 from carescope.llm.packing import pack, pack_documents
-from carescope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from carescope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 from carescope.llm.substring_dedup import dedup_passages
 from carescope.llm.vector_search import top_k
 
@@ -126,6 +126,12 @@ def test_near_duplicates(spark, docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*root.values(), None}
 
 
+def test_fingerprints_may_differ_in_the_top_bit(spark):
+    prints = [0b1011, 0b1001 - 2**63, 2**40 - 1]  # the first two differ in bits 63 and 1
+    links = near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), radius=3).collect()
+    assert [set(r) for r in links] == [set(prints[:2])]
+
+
 def test_passages(spark, docs, texts):
     first, split = {}, {doc: (text or "").split() for doc, text in texts.items()}
     for doc, w in split.items():
