@@ -19,8 +19,13 @@ from carescope.llm.simhash import drop_near_duplicates
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
-    return identify(docs, fit(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop documents whose language cannot be told: those without a letter.
+
+    Documents without any language label give no model to tell languages by; then too, those with a letter stay."""
+    model = fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,13 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r.doc_id for r in packed} == kept[3].keys()
 
 
+def test_documents_without_language_labels_stay(spark, tmp_path):
+    rows = [(1, "tea and rain", None, "web", 12), (2, "12 34 !", None, "web", 7), (3, None, None, "web", 0), (4, "\u96e8", None, "web", 1)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([], "item_id string, text string")
