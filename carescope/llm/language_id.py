@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import small_side
+from .common import small_side, work_table
 
 UNDETERMINED = "und"
 HIDDEN = 8
 PAD = 256  # stands for "no byte": it leaves the state as it is
 PART = 192
 LANES = 1024
-#: Steps in which the share of a language's documents is set, and how many times the wanted number it holds.
+#: Steps in which the share of a language's texts is set, and how many times the wanted number it holds.
 DRAWS = 1 << 30
 SPARE = 8
 
@@ -134,20 +134,20 @@ def fit(labelled: DataFrame, docs_per_language: int = 400, windows_per_doc: int
     """A tagger learned from ``text`` and ``lang`` of at most ``docs_per_language`` documents for each language.
 
     The documents are picked by a hash of their text, so copies count once, and the windows at hashed places of it.
-    Before they are ranked, a share of each language is drawn that shrinks as the language grows: what is shuffled
-    does not grow with the corpus.  Rows with a null language or a text without letters are left out; None if no
-    row is left.
+    Before they are ranked, a share of each language's distinct texts is drawn that shrinks as their number grows:
+    what is shuffled does not grow with the corpus.  That number is estimated to a few hundredths, and the share
+    holds ``SPARE`` times the texts wanted, so no language comes out short, however many copies it has.  Rows with a
+    null language or a text without letters are left out; None if no row is left.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     place = lambda i: F.pmod(F.xxhash64(F.lit(i), "order"), F.greatest(F.lit(1), F.char_length("text") - length)).cast("int") + 1
     pieces = F.array(*[F.substr("text", place(i), F.lit(length)) for i in range(windows_per_doc)])
-    known = labelled.select("text", "lang").where("lang is not null")
-    sizes = small_side(known.groupBy("lang").agg(F.count("*").alias("n")))
+    known = labelled.select("text", "lang", F.xxhash64("text").alias("order")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = small_side(work_table(known.groupBy("lang").agg(F.approx_count_distinct("order").alias("n")), "language-sizes"))
     drawn = F.pmod("order", F.lit(DRAWS)) / DRAWS < F.lit(SPARE * docs_per_language) / F.col("n")
     rows = (
-        known.withColumn("order", F.xxhash64("text"))
-        .join(sizes, "lang")
-        .where(drawn & F.col("text").rlike(r"\p{L}"))
+        known.join(sizes, "lang")
+        .where(drawn)
         .groupBy("lang", "order")
         .agg(F.first(pieces).alias("pieces"))
         .withColumn("rank", rank)

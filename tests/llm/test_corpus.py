@@ -212,6 +212,12 @@ def test_languages(spark):
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und", "und", "a"]
 
 
+def test_languages_with_many_copies_are_learned(spark):
+    copies = spark.range(20_000).select(F.lit("bana lolo").alias("text"), F.lit("a").alias("lang"))
+    others = spark.createDataFrame([("schung tzung", "b"), ("lona bana", "a"), ("12 !", "c")], "text string, lang string")
+    assert language_id.fit(copies.union(others), docs_per_language=2).languages == ["a", "b"]
+
+
 def test_toxicity():
     rng = random.Random(5)
     make = lambda *extra: " ".join(rng.sample([*(rng.choice(["tea", "rain", "window", "street", "paper"]) for _ in range(20)), *extra], 20 + len(extra)))
