@@ -64,6 +64,8 @@ OTHER_TERMS = [
 UNKNOWN, NONE = "unknown", "none"
 WORD = re.compile(r"[a-z]+|[0-9]+")
 NGRAMS = 3
+#: Words that a notice broken over several lines may have, counting what stands between its own.
+SPAN = 40
 
 
 def words(text: str) -> list[str]:
@@ -74,12 +76,33 @@ def _ngrams(tokens: list[str]) -> set[str]:
     return {" ".join(tokens[i : i + n]) for n in range(1, NGRAMS + 1) for i in range(len(tokens) - n + 1)}
 
 
+def windows(lines: list[list[str]]) -> Iterator[tuple[int, int, list[str]]]:
+    """(first line, last line, words) of overlapping windows over lines without an empty one between them.
+
+    Every run of ``SPAN`` words that is broken over lines lies in one of them.  Windows within a line are left out."""
+    run: list[tuple[int, str]] = []
+    for i, tokens in enumerate([*lines, []]):
+        run += [(i, word) for word in tokens]
+        if tokens or not run:
+            continue
+        for at in range(0, max(1, len(run) - SPAN), SPAN):
+            part = run[at : at + 2 * SPAN]
+            if part[0][0] < part[-1][0]:
+                yield part[0][0], part[-1][0], [word for _, word in part]
+        run = []
+
+
 def held_in_order(notice: list[str], tokens: list[str]) -> float:
     """Share of the notice's word pairs that stand in ``tokens`` too."""
     pairs, found = set(zip(notice, notice[1:])), set(zip(tokens, tokens[1:]))
     return len(pairs & found) / len(pairs)
 
 
+def held_share(name: str, tokens: list[str]) -> float:
+    """The largest share of a notice of the family ``name`` that ``tokens`` hold; 0 for other classes."""
+    return max((held_in_order(words(n), tokens) for n in NOTICES.get(name, ())), default=0.0)
+
+
 @dataclass
 class LicenseModel:
     classes: list[str]
@@ -107,6 +130,8 @@ class LicenseModel:
 
     def notable(self, texts: list[list[str]]) -> np.ndarray:
         """Positions of the paragraphs that are likelier something else than ordinary text."""
+        if not texts:
+            return np.zeros(0, np.int64)
         places = [self.places(tokens) for tokens in texts]
         starts = np.cumsum([0, *map(len, places[:-1])])
         logits = np.add.reduceat(self.weights[np.fromiter((p for ps in places for p in ps), np.int64)], starts, axis=0)
@@ -119,10 +144,38 @@ class LicenseModel:
         """Class of a paragraph after comparison with the notices, and its probability."""
         found = self.probabilities([tokens])[0]
         name, chance = self.classes[found.argmax()], float(found.max())
-        if name in NOTICES and max(held_in_order(words(n), tokens) for n in NOTICES[name]) < self.min_held:
+        if name in NOTICES and held_share(name, tokens) < self.min_held:
             return UNKNOWN, float(found[self.classes.index(UNKNOWN)])
         return name, chance
 
+    def notices(self, lines: list[list[str]]) -> list[tuple[int, str, float]]:
+        """(first line, class, probability) of all notices, those broken over several lines included.
+
+        Where notices overlap, the part of one that looks like another gives way to the one held more completely."""
+        found = []
+        for i in map(int, self.notable(lines)):
+            name, chance = self.classify(lines[i])
+            if name != NONE:
+                found.append((held_share(name, lines[i]), i, i, name, chance))
+        wider = list(windows(lines))
+        for first, last, tokens in (wider[i] for i in self.notable([w[2] for w in wider])):
+            name, chance = self.classify(tokens)
+            if name not in NOTICES:
+                continue
+            share = lambda a, b: held_share(name, [word for line in lines[a : b + 1] for word in line])
+            held = share(first, last)
+            while first < last and share(first + 1, last) >= held:
+                first += 1
+            while first < last and share(first, last - 1) >= held:
+                last -= 1
+            if first < last:
+                found.append((held, first, last, name, chance))
+        kept: list[tuple[float, int, int, str, float]] = []
+        for one in sorted(found, key=lambda f: (-f[0], f[2] - f[1], f[1])):
+            if not any(one[1] <= k[2] and k[1] <= one[2] and (one[0] < k[0] or one[3] == k[3]) for k in kept):
+                kept.append(one)
+        return sorted((first, name, chance) for _, first, _, name, chance in kept)
+
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
@@ -174,15 +227,16 @@ def fit(docs: DataFrame, paragraphs: int = 1000) -> LicenseModel:
 
 def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``notices``, an array of (paragraph from 0, licence, probability) of all
-    paragraphs with a licence family or unknown terms.  Paragraphs are lines; a null text has none."""
+    paragraphs with a licence family or unknown terms.  Paragraphs are lines, and a notice broken over several lines
+    counts once, at its first line; a null text has none."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("licence", pa.string()), ("probability", pa.float64())]))
         for batch in batches:
             found = []
             for text in batch.column(1):
-                paragraphs = [words(line) for line in (text.as_py() or "").split("\n")]
-                classified = [(int(i), *model.classify(paragraphs[i])) for i in model.notable(paragraphs)]
-                found.append([{"paragraph": i, "licence": name, "probability": p} for i, name, p in classified if name != NONE])
+                notices = model.notices([words(line) for line in (text.as_py() or "").split("\n")])
+                found.append([{"paragraph": i, "licence": name, "probability": p} for i, name, p in notices])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "notices"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, notices array<struct<paragraph:int,licence:string,probability:double>>"

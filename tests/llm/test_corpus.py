@@ -201,6 +201,43 @@ def test_licences():
     assert found("the version of the tea is free") == "none" and found("") == "none"
 
 
+WRAPPED = {
+    "BSD": """
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+""",
+    "MIT": """
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+""",
+    "GPL-3.0": """
+// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or
+// (at your option) any later version.
+""",
+    "GPL-2.0": """
+   This program is free software; you can redistribute it and/or
+   modify it under the terms of the GNU General Public License
+   as published by the Free Software Foundation; either version 2
+   of the License, or (at your option) any later version.
+""",
+}
+
+
+@pytest.mark.parametrize("family", WRAPPED)
+@pytest.mark.parametrize("before", [0, 7, 30])
+def test_wrapped_licences(family, before):
+    model = licenses.train(make_texts(seed=2)[5:])
+    lines = ["tea and rain on the window"] * before + WRAPPED[family].strip("\n").split("\n")
+    found = model.notices([licenses.words(line) for line in lines])
+    assert [name for _, name, _ in found if name != "unknown"] == [family]
+    two = [licenses.words(x) for x in ("Released under the MIT License.", "Licensed under CC BY 4.0", "", "All rights reserved")]
+    assert [(i, name) for i, name, _ in model.notices(two)] == [(0, "MIT"), (1, "CC-BY"), (3, "all rights reserved")]
+
+
 def test_languages(spark):
     rng = random.Random(4)
     sound = {"a": ["ba", "na", "lo"], "b": ["sch", "tz", "ung"]}
