@@ -4,6 +4,9 @@ Every page scores its containers by the plain text that stands in their paragrap
 Spark over all pages of a host for each container path, with class names and with digits generalised.  The
 winning path is then used to extract every page of the host again, so a short article on a page full of teasers is
 found where its neighbours have theirs.  A page without that container, or without a host, uses its own best one.
+The container is widened to those around it that hold more of the same text, such as a heading and an introduction.
+
+Menus, forms, adverts and comments are left out by their element or names, unless they turn out to wrap the page.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import html as references
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,19 +46,38 @@ LEFT_OUT_NAMES = re.compile(
     r"share|sharing|social|related|recommended|complementary|contentinfo|search|pagination|pager)(?:$|[\s_-]|\d)",
     re.I,
 )
+#: Classes that tell what else a page has, not what their element is: has-sidebar, comments-open.
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)-\S+|\S+-(?:open|closed|enabled|disabled|visible|hidden))(?!\S)", re.I)
+#: Elements that may wrap a page as well as a part of it.
+WRAPPERS = frozenset("form header".split())
+#: Names of parts that can be longer than the main text beside them.
+LONG_PARTS = re.compile(r"comment|respond|replies|disqus|cookie|consent|gdpr|related|recommended", re.I)
+#: The largest share of link text in what a container is widened by.
+LINKED = 0.2
 #: How much more text counts in elements made for the main text.
 MAIN = {"article": 4.0, "main": 2.0}
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+@dataclass
+class Part:
+    """An element that is left out, or one made for the main text, and the plain text in it."""
+
+    left_out: bool
+    may_wrap: bool = False
+    long: bool = False
+    size: int = 0
+
+
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(container path, text, characters of it in links) of every block outside the elements left out."""
-    path, skipped, text, linked, in_link, at = [], [], [], 0, False, 0
+    path, parts, text, linked, in_link, at = [], [], [], 0, False, 0
+    found: list[tuple[tuple[str, ...], str, int, tuple[Part, ...]]] = []
 
     def flush():
         nonlocal text, linked
-        found = " ".join("".join(text).split())
-        if found and not any(skipped):
-            yield tuple(path), found, linked
+        joined = " ".join("".join(text).split())
+        if joined:
+            found.append((tuple(path), joined, linked, tuple(p for p in parts if p)))
         text, linked = [], 0
 
     for tag in MARKUP.finditer(html):
@@ -69,20 +92,51 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif name == "br":
             text.append(" ")
         elif name in BLOCKS:
-            yield from flush()
+            flush()
             in_link = False
             if name == "body" and path[:1] == ["head"]:
-                path, skipped = [], []
+                path, parts = [], []
             if name in CONTAINERS and not tag[2]:
                 named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTES.findall(tag[4] or "")}
-                path.append(".".join([name, *sorted(re.sub(r"\d+", "#", named.get("class", "")).lower().split())]))
-                skipped.append(name in LEFT_OUT or name != "body" and any(LEFT_OUT_NAMES.search(v) for v in named.values()))
+                path.append(".".join([name, *sorted(re.sub(r"\d+", "#", named.get("class", "").replace("/", "|")).lower().split())]))
+                names = [STATES.sub("", v) for v in named.values()] if name != "body" else []
+                if name in LEFT_OUT or any(LEFT_OUT_NAMES.search(v) for v in names):
+                    wraps = name not in LEFT_OUT or name in WRAPPERS
+                    parts.append(Part(True, wraps, any(LONG_PARTS.search(v) for v in names)))
+                else:
+                    parts.append(Part(False) if name in MAIN else None)
             elif name in CONTAINERS:
                 open_ = next((i for i in range(len(path) - 1, -1, -1) if path[i].split(".")[0] == name), None)
                 if open_ is not None:
-                    del path[open_:], skipped[open_:]
+                    del path[open_:], parts[open_:]
     text.append(references.unescape(html[at:]))
-    yield from flush()
+    flush()
+    _keep_wrappers(found)
+    return [(path, text, linked) for path, text, linked, inside in found if not any(p.left_out for p in inside)]
+
+
+def _keep_wrappers(found: list[tuple[tuple[str, ...], str, int, tuple[Part, ...]]]) -> None:
+    """Keep what was to be left out but holds the page's main text.
+
+    That is a part around an article that is longer than all text outside the parts left out, or one with most of the
+    page's plain text.  Comments and cookie notices can be longer than an article, so those only count if no text is left
+    without them."""
+    plain = [max(0, len(text) - 2 * linked) for _, text, linked, _ in found]
+    around: dict[int, tuple[Part, tuple[Part, ...]]] = {}
+    for size, (_, _, _, inside) in zip(plain, found):
+        for i, part in enumerate(inside):
+            part.size += size
+            around.setdefault(id(part), (part, inside[:i]))
+    articles = [(part, outer) for part, outer in around.values() if not part.left_out]
+    article, holders = max(articles, key=lambda a: a[0].size, default=(Part(False), ()))
+    outside = lambda: sum(size for size, (_, _, _, inside) in zip(plain, found) if not any(p.left_out for p in inside))
+    for part, _ in list(around.values()):  # outer ones come first
+        if not part.left_out:
+            continue
+        if any(part is h for h in holders) and article.size > outside():
+            part.left_out = False
+        elif part.may_wrap and part.size * 2 > sum(plain) and not (part.long and outside()):
+            part.left_out = False
 
 
 def container_scores(html: str) -> dict[str, float]:
@@ -96,15 +150,32 @@ def container_scores(html: str) -> dict[str, float]:
     return scores
 
 
+def widened(found: list[tuple[tuple[str, ...], str, int]], inner: str) -> str:
+    """The outermost container around ``inner`` that adds text of the same kind: mostly plain, not in links.
+
+    An article or main element is not left, and the whole page is only taken if it adds less than is there."""
+    path = tuple(inner.split("/")) if inner else ()
+    best = path
+    while path and path[-1].split(".")[0] not in (*MAIN, "body"):
+        held = sum(len(text) for own, text, _ in found if own[: len(best)] == best)
+        path = path[:-1]
+        inside = [(len(text), linked) for own, text, linked in found if own[: len(path)] == path]
+        added = sum(size for size, _ in inside) - held
+        links = sum(linked for own, _, linked in found if own[: len(path)] == path and own[: len(best)] != best)
+        if links > LINKED * added or (not path or path[-1].split(".")[0] == "body") and added >= held:
+            break
+        best = path
+    return "/".join(best)
+
+
 def main_text(html: str, winner: str | None) -> str:
     """The blocks in the container ``winner``, or in the page's own best one, joined by line feeds."""
-    found = [("/".join(path) + "/", text) for path, text, _ in blocks(html)]
-    inside = [text for path, text in found if winner is not None and path.startswith(winner + "/" * bool(winner))]
-    if not inside and found:
+    found = blocks(html)
+    inside = lambda top: [text for path, text, _ in found if not top or ("/".join(path) + "/").startswith(top + "/")]
+    if found and (winner is None or not inside(winner)):
         scores = container_scores(html)
-        best = max(scores, key=lambda p: (scores[p], p))
-        inside = [text for path, text in found if path.startswith(best + "/" * bool(best))]
-    return "\n".join(inside)
+        winner = max(scores, key=lambda p: (scores[p], p))
+    return "\n".join(inside(widened(found, winner))) if found else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

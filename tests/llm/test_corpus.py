@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carescope.llm import language_id, licenses, toxicity
 from carescope.llm.decontamination import contamination, decontaminate
-from carescope.llm.html_text import extract_text
+from carescope.llm.html_text import extract_text, main_text
 from carescope.llm.line_dedup import LineRuns, dedup_lines
 from carescope.llm.packing import pack, pack_documents
 from carescope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
@@ -201,6 +201,26 @@ def test_licences():
     assert found("the version of the tea is free") == "none" and found("") == "none"
 
 
+ARTICLE = "<h1>Tea</h1><p>It rained all day on the old town.</p><p>Then it did not, and we had tea.</p>"
+SIDES = "<div class='sidebar'><p>Buy this</p></div><div class='comments'><p>First! And this is a long comment on all that was said above, and on more. " + "So it was. " * 20 + "</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='layout has-sidebar'><div class='post'>{ARTICLE}</div>{SIDES}</div>",
+    f"<div class='site no-sidebar'>{ARTICLE}</div>",
+    f"<div class='page sidebar-right'><article>{ARTICLE}</article>{SIDES}</div>",
+    f"<article class='post comments-open'>{ARTICLE}</article>{SIDES}",
+    f"<form id='page'><nav><a href='/'>Home</a></nav><div class='text'>{ARTICLE}</div>{SIDES}</form>",
+    f"<div class='post'>{ARTICLE}</div>{SIDES}",
+    f"<p><a href='/'>Town news</a></p><div class='notice'>{ARTICLE}</div>",
+    "<div class='post w-1/2'><h1>Tea</h1><div class='intro'>It rained all day on the old town.</div>"
+    f"<div class='body'><p>Then it did not, and we had tea.</p></div></div>{SIDES}<div class='more'><a href='/2'>Another story of rain</a></div>",
+])
+def test_page_text_in_wrappers(page):
+    html = f"<html><body>{page}<footer>(c)</footer></body></html>"
+    assert main_text(html, None) == "Tea\nIt rained all day on the old town.\nThen it did not, and we had tea."
+
+
 WRAPPED = {
     "BSD": """
  * Redistribution and use in source and binary forms, with or without
