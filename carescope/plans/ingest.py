@@ -235,11 +235,12 @@ def _count_if(cond: Column) -> Column:
 
 def cleaning_audit(costs: DataFrame, community: DataFrame, quality: DataFrame) -> DataFrame:
     """Values each cleaning rule touches, per table and rule; every rule appears, 0 if unused."""
-    # A delivered file holds one version of a key, so a key's files count its distinct rows: one aggregate
-    # gives the copies, the superseded versions and the current row.
+    # One aggregate gives each key's copies, superseded versions and current row.  Distinct rows are told by a hash
+    # of all columns; it passes over nulls, so it also takes which columns are null.
+    version = F.xxhash64(*costs.columns, *[F.col(c).isNull() for c in costs.columns])
     current = F.max_by(F.struct("tot_dschrgs", "avg_tot_pymt_amt", "rndrng_prvdr_ruca"), F.struct(*COST_VERSION_ORDER))
     keys = costs.groupBy(*COST_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.size(F.collect_set("source_file")).alias("v"), current.alias("row")
+        F.count(F.lit(1)).alias("n"), F.size(F.collect_set(version)).alias("v"), current.alias("row")
     ).select("n", "v", "row.*")
     cost_part = _one_row_counts(keys, "hospital_costs", {
         "exact_repeat": F.sum(F.col("n") - F.col("v")),

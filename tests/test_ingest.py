@@ -63,3 +63,13 @@ def test_cleaning_audit(tables, duck):
     df = ingest.cleaning_audit(tables.hospital_costs, tables.community_vulnerability, tables.hospital_quality)
     assert_same_rows(df, duck, ingest.CLEANING_AUDIT_SQL)
     assert df.count() == 10
+
+
+def test_cleaning_audit_counts_versions_within_a_file(spark, tables):
+    row = spark.createDataFrame(tables.hospital_costs.limit(1).collect(), tables.hospital_costs.schema)
+    restated = row.withColumn("tot_dschrgs", (F.coalesce("tot_dschrgs", F.lit(0)) + 1).cast(row.schema["tot_dschrgs"].dataType))
+    unnamed = row.withColumn("source_file", F.lit(None).cast("string"))
+    costs = row.union(row).union(restated).union(unnamed)
+    audit = ingest.cleaning_audit(costs, tables.community_vulnerability, tables.hospital_quality)
+    found = {r.rule: r.affected for r in audit.where("table_name = 'hospital_costs'").collect()}
+    assert (found["exact_repeat"], found["superseded"]) == (1, 2)
