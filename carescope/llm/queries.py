@@ -8,14 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chat_format import format_chats, read_back
 from .common import read
 from .decontamination import contamination
 from .html_text import extract_text
 from .language_id import fit, identify
+from .lexical_search import rank_documents
 from .licenses import fit as fit_licenses
 from .licenses import scan
 from .line_dedup import dedup_lines
 from .packing import pack_documents
+from .phrases import mine_phrases
 from .simhash import near_duplicates
 from .substring_dedup import dedup_passages
 from .toxicity import fit as fit_toxicity
@@ -100,3 +103,28 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.size("notices").cast("long").alias("n_notices"),
         F.array_max("notices.probability").alias("score"),
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of the conversations in ``turns`` and of the replies to be learned, both read back from the training examples."""
+    found = read_back(format_chats(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return found.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, ranked by the words they share."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those that occur 100 times."""
+    return mine_phrases(read(spark, folder, "documents"), min_count=100, absorb=100, k=2000)
