@@ -27,16 +27,19 @@ from .common import small_side, work_table
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
-ATTRIBUTES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: An attribute's name and value.  A quote only counts at the start of a value, as in browsers.
+ATTRIBUTES = re.compile(r"([^\s/=>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+NAMING = ("class", "id", "role")
 
 #: Elements that hold blocks of text.
 CONTAINERS = frozenset("body main article section div table tbody tr td th ul ol dl form nav aside header footer head menu dialog fieldset figure blockquote details".split())
 #: Elements that start a new block of text.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption summary caption option".split())
+TITLES = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that are never part of the main text.
 LEFT_OUT = frozenset("head nav aside header footer form menu dialog button select".split())
 #: Words in a class, id or role that mark menus, adverts, notices and reader comments.
@@ -48,6 +51,12 @@ LEFT_OUT_NAMES = re.compile(
 )
 #: Classes that tell what else a page has, not what their element is: has-sidebar, comments-open.
 STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)-\S+|\S+-(?:open|closed|enabled|disabled|visible|hidden))(?!\S)", re.I)
+#: Classes of an article's own titles and section headings.
+HEADINGS = re.compile(r"(?<!\S)(?:entry|post|article|section|content|story|chapter)[-_]+(?:header|banner)(?!\S)", re.I)
+#: Names that parts of an article have too, such as social-history or related-work.
+DOUBTFUL = re.compile(r"(?:^|[\s_-])(?:header|banner|notice|share|sharing|social|related|recommended|search)(?=$|[\s_-]|\d)", re.I)
+#: Characters of a paragraph that is no label or button.
+PROSE = 80
 #: Elements that may wrap a page as well as a part of it.
 WRAPPERS = frozenset("form header".split())
 #: Names of parts that can be longer than the main text beside them.
@@ -65,12 +74,16 @@ class Part:
     left_out: bool
     may_wrap: bool = False
     long: bool = False
+    doubtful: bool = False
     size: int = 0
+    length: int = 0
+    linked: int = 0
+    prose: bool = False  # holds a heading or a paragraph
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(container path, text, characters of it in links) of every block outside the elements left out."""
-    path, parts, text, linked, in_link, at = [], [], [], 0, False, 0
+    path, parts, text, linked, in_link, at, heading = [], [], [], 0, False, 0, False
     found: list[tuple[tuple[str, ...], str, int, tuple[Part, ...]]] = []
 
     def flush():
@@ -78,6 +91,10 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         joined = " ".join("".join(text).split())
         if joined:
             found.append((tuple(path), joined, linked, tuple(p for p in parts if p)))
+            for part in filter(None, parts):
+                part.length += len(joined)
+                part.linked += linked
+                part.prose |= heading or len(joined) >= PROSE
         text, linked = [], 0
 
     for tag in MARKUP.finditer(html):
@@ -93,16 +110,18 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             text.append(" ")
         elif name in BLOCKS:
             flush()
-            in_link = False
+            in_link, heading = False, name in TITLES and not tag[2]
             if name == "body" and path[:1] == ["head"]:
                 path, parts = [], []
             if name in CONTAINERS and not tag[2]:
-                named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTES.findall(tag[4] or "")}
+                given = [(k.lower(), a or b or c) for k, a, b, c in ATTRIBUTES.findall(tag[4] or "")]
+                named = {k: v for k, v in reversed(given) if k in NAMING}  # the first of equal names counts
                 path.append(".".join([name, *sorted(re.sub(r"\d+", "#", named.get("class", "").replace("/", "|")).lower().split())]))
-                names = [STATES.sub("", v) for v in named.values()] if name != "body" else []
+                names = [HEADINGS.sub("", STATES.sub("", v)) for v in named.values()] if name != "body" else []
                 if name in LEFT_OUT or any(LEFT_OUT_NAMES.search(v) for v in names):
                     wraps = name not in LEFT_OUT or name in WRAPPERS
-                    parts.append(Part(True, wraps, any(LONG_PARTS.search(v) for v in names)))
+                    sure = name in LEFT_OUT and name != "header" or any(LEFT_OUT_NAMES.search(DOUBTFUL.sub("", v)) for v in names)
+                    parts.append(Part(True, wraps, any(LONG_PARTS.search(v) for v in names), not sure))
                 else:
                     parts.append(Part(False) if name in MAIN else None)
             elif name in CONTAINERS:
@@ -116,9 +135,9 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def _keep_wrappers(found: list[tuple[tuple[str, ...], str, int, tuple[Part, ...]]]) -> None:
-    """Keep what was to be left out but holds the page's main text.
+    """Keep what was to be left out but belongs to the page's main text.
 
-    That is a part around an article that is longer than all text outside the parts left out, or one with most of the
+    In an article, a part with a doubtful name stays if it holds a heading or a paragraph and few links.  So does a part around an article that is longer than all text outside the parts left out, or one with most of the
     page's plain text.  Comments and cookie notices can be longer than an article, so those only count if no text is left
     without them."""
     plain = [max(0, len(text) - 2 * linked) for _, text, linked, _ in found]
@@ -127,7 +146,11 @@ def _keep_wrappers(found: list[tuple[tuple[str, ...], str, int, tuple[Part, ...]
         for i, part in enumerate(inside):
             part.size += size
             around.setdefault(id(part), (part, inside[:i]))
-    articles = [(part, outer) for part, outer in around.values() if not part.left_out]
+    articles = [(part, outer) for part, outer in around.values() if not part.left_out and not part.doubtful]
+    for part, outer in around.values():
+        inside = any(not p.left_out and not p.doubtful for p in outer)
+        if part.doubtful and inside and part.prose and part.linked <= LINKED * part.length:
+            part.left_out = False
     article, holders = max(articles, key=lambda a: a[0].size, default=(Part(False), ()))
     outside = lambda: sum(size for size, (_, _, _, inside) in zip(plain, found) if not any(p.left_out for p in inside))
     for part, _ in list(around.values()):  # outer ones come first

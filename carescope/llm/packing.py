@@ -1,13 +1,13 @@
 """Pack tokenised documents into training sequences of fixed capacity with next to no padding.
 
-Full sequences are cut off long documents first.  The remainders of a block of documents are then spread over
-the fewest windows that can hold them by multiway differencing (Karmarkar-Karp): the two partial partitions with
-the largest imbalances are merged so that the fullest windows of one meet the emptiest of the other, until one
-partition with near-equal windows is left.  What still exceeds the capacity of a window is cut off and moved to
-windows with room; without cutting, the window count rises until every window fits.
-
-Each Spark partition packs its own documents, block by block, so memory is bounded by a block, a lost task is
-repeated alone, and nothing is shuffled.
+Full sequences are cut off long documents first, and what remains of them is cut into short pieces.  The pieces of a block of
+documents are then spread over the fewest windows that can hold them by multiway differencing (Karmarkar-Karp): the two
+partial partitions with the largest imbalances are merged so that the fullest windows of one meet the emptiest of the
+other, until one partition with near-equal windows is left.  If a window exceeds the capacity, the window count rises and
+the pieces are spread anew.  Short pieces make windows so equal that this costs little padding.
+
+Each Spark partition packs its own documents, block by block, so memory is bounded by a block and one document, a lost task
+is repeated alone, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -23,16 +23,21 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Ranks of the byte-level vocabulary in the tokenizer folder, with the pattern that splits texts for it.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The vocabulary's special token, which is one id also where a text spells it out.
 SPECIAL = {"<|endoftext|>": 50256}
+#: The whole tokenizer, for texts that the split pattern above can't take, such as a million blanks in a row.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Id that ends every document.
 END = 1
-#: Documents whose remainders are packed together.
-BLOCK = 512
+#: Ids of documents whose remainders are packed together, if no single document has more.
+BLOCK = 500_000
+#: Pieces that remainders are cut into, as parts of the capacity.
+PIECES_IN_WINDOW = 16
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -60,59 +65,45 @@ def differencing(sizes: list[int], windows: int) -> list[list[int]]:
     return [positions for _, positions in heap[0][2]] if heap else []
 
 
-def pack(sizes: list[int], capacity: int, cut: bool = True) -> list[list[tuple[int, int, int]]]:
-    """Windows of pieces (position in ``sizes``, start, length), each window at most ``capacity`` long.
-
-    No size may exceed ``capacity``.
-    """
+def pack(sizes: list[int], capacity: int) -> list[list[int]]:
+    """The positions of ``sizes`` in near-equal windows, each with a sum of at most ``capacity``, which no size may exceed."""
     count = -(-sum(sizes) // capacity)
     spread = differencing(sizes, count)
-    while not cut and any(sum(sizes[i] for i in w) > capacity for w in spread):
+    while any(sum(sizes[i] for i in window) > capacity for window in spread):
         count += 1
         spread = differencing(sizes, count)
-    windows, excess = [], []
-    for positions in spread:
-        window, room = [], capacity
-        for i in sorted(positions, key=lambda i: sizes[i]):
-            fits = min(room, sizes[i])
-            if fits:
-                window.append((i, 0, fits))
-            if fits < sizes[i]:
-                excess.append((i, fits, sizes[i] - fits))
-            room -= fits
-        windows.append((room, window))
-    for room, window in sorted(windows, key=lambda w: -w[0]):
-        while room and excess:
-            i, start, length = excess.pop()
-            fits = min(room, length)
-            window.append((i, start, fits))
-            if fits < length:
-                excess.append((i, start + fits, length - fits))
-            room -= fits
-    return [window for _, window in windows]
-
-
-def pack_documents(docs: DataFrame, capacity: int = 2048, cut: bool = True, tokenizer_dir: str | None = None) -> DataFrame:
+    return spread
+
+
+def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``start`` (ids of the document before the piece), ``length``, ``ids`` (32-bit
     unsigned little-endian), ``doc_tokens`` (with the end id), ``sequence_id`` and ``offset`` in the sequence.
 
     A null text is packed as an empty one, which is just the end id.  Other columns of ``docs`` are left out.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
-        ranks = f.read()
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as f, open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as g:
+        ranks, whole = f.read(), g.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_to_numpy
+        fast = encoder(ranks).encode_to_numpy
         sequence = TaskContext.get().partitionId() << 33
-        keys, block = [], []
+        keys, block, size = [], [], 0
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return fast(text, allowed_special="all")
+            except ValueError:
+                return np.array(Tokenizer.from_str(whole).encode(text, add_special_tokens=False).ids)
 
         def flush() -> pa.RecordBatch:
             nonlocal sequence
-            tails = [len(ids) % capacity for ids in block]
-            used = [i for i, n in enumerate(tails) if n]
-            windows = [[(i, at, capacity)] for i, ids in enumerate(block) for at in range(0, len(ids) - tails[i], capacity)]
-            for window in pack([tails[i] for i in used], capacity, cut):
-                windows.append([(used[j], len(block[used[j]]) - tails[used[j]] + start, n) for j, start, n in window])
+            windows, pieces, short = [], [], max(1, capacity // PIECES_IN_WINDOW)
+            for i, ids in enumerate(block):
+                tail = len(ids) - len(ids) % capacity
+                windows += [[(i, at, capacity)] for at in range(0, tail, capacity)]
+                pieces += [(i, at, min(short, len(ids) - at)) for at in range(tail, len(ids), short)]
+            windows += [[pieces[j] for j in window] for window in pack([n for _, _, n in pieces], capacity)]
             rows = []
             for window in windows:
                 offset = 0
@@ -129,10 +120,11 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, cut: bool = True, toke
             key_type = batch.column(0).type
             for key, text in zip(batch.column(0), batch.column(1)):
                 keys.append(key.as_py())
-                block.append(np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4"))
-                if len(block) == BLOCK:
+                block.append(np.append(encode(text.as_py() or ""), END).astype("<u4"))
+                size += len(block[-1])
+                if size >= BLOCK:
                     yield flush()
-                    keys, block = [], []
+                    keys, block, size = [], [], 0
         if block:
             yield flush()
 

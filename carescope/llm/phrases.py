@@ -30,8 +30,9 @@ PLAIN = bytes(b + 32 if 65 <= b <= 90 else 10 if chr(b) in ".,;:!?\n\x0b\f\r" el
 CHUNK = 1 << 20
 #: Distinct words, and pointers, that a task gathers before it sends them on.
 GATHERED = 1_000_000
-#: Frequent words up to which every task knows them all.
+#: Frequent words up to which every task knows them all, and bits that hold the number of one.
 KNOWN_WORDS = 1_000_000
+BITS = 21
 #: Pointers in a range.
 RANGE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
@@ -75,16 +76,25 @@ def count_words(docs: DataFrame, min_count: int) -> DataFrame:
     return found.groupBy("lang", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | F.col("word").isNull())
 
 
+def packed(runs: np.ndarray) -> np.ndarray:
+    """Two numbers for each run of codes of ``BITS`` bits, in the same order."""
+    first = (runs[:, 0] << BITS) + runs[:, 1]
+    return np.column_stack([first, (runs[:, 2] << 2 * BITS) + (runs[:, 3] << BITS) + runs[:, 4]])
+
+
+def unpacked(pairs: np.ndarray) -> np.ndarray:
+    places = [(0, BITS), (0, 0), (1, 2 * BITS), (1, BITS), (1, 0)]
+    return np.column_stack([(pairs[:, column] >> shift) & (1 << BITS) - 1 for column, shift in places])
+
+
 def pointers(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs of 2 to ``LONGEST`` codes from every position on, sorted, zeros after a run's end; and their counts."""
     following = np.lib.stride_tricks.sliding_window_view(np.append(codes, np.zeros(LONGEST, np.int64)), LONGEST)[: len(codes)]
     runs = following[(following[:, 0] != 0) & (following[:, 1] != 0)]
     for i in range(2, LONGEST):
         runs[:, i] *= runs[:, i - 1] != 0
-    # Equal runs get equal keys and come together.  Codes of few bits keep their order in the first key.
-    first = (runs[:, 0] << 42) + (runs[:, 1] << 21) + runs[:, 2]
-    rest = (runs[:, 3] << 32) + runs[:, 4]
-    runs = runs[np.lexsort((rest, first))]
+    keys = packed(runs)  # equal for equal runs, which so come together, also where codes have more bits
+    runs = runs[np.lexsort((keys[:, 1], keys[:, 0]))]
     starts = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]).any(axis=1))[: len(runs)])
     return runs[starts], np.diff(starts, append=len(runs))
 
@@ -149,14 +159,15 @@ def count_phrases(docs: DataFrame, words: DataFrame, min_count: int, known_words
         code = lambda w: 0 if w == b"\n" else xxhash.xxh64_intdigest(w, seed)
         return lambda words: np.fromiter(map(code, words), np.uint64, len(words)).view(np.int64)
 
-    names = [f"w{i}" for i in range(LONGEST)]
+    names = ["first", "rest"] if known is not None else [f"w{i}" for i in range(LONGEST)]
 
     def point(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size, coders = [], 0, {}
 
         def flush() -> pa.RecordBatch:
             runs, counts = pointers(np.concatenate(gathered) if gathered else np.zeros(0, np.int64))
-            return pa.RecordBatch.from_arrays([*map(pa.array, np.ascontiguousarray(runs.T)), pa.array(counts)], [*names, "n"])
+            columns = np.ascontiguousarray((runs if known is None else packed(runs)).T)
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(counts)], [*names, "n"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -170,10 +181,10 @@ def count_phrases(docs: DataFrame, words: DataFrame, min_count: int, known_words
         yield flush()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table:
+        if parts := list(batches):
+            table = pa.Table.from_batches(parts)
             runs = np.column_stack([table.column(name).to_numpy() for name in names])
-            rows = sorted_counts(runs, table.column("n").to_numpy(), min_count)
+            rows = sorted_counts(runs if known is None else unpacked(runs), table.column("n").to_numpy(), min_count)
             columns = [pa.array([r[0] for r in rows], pa.list_(pa.int64())), pa.array([r[1] for r in rows], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["codes", "n"])
 

@@ -159,15 +159,31 @@ def test_packing_round_trip(spark, docs, texts):
     for doc, text in texts.items():
         assert sum((ids for _, ids in sorted(pieces[doc].items())), []) == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
     total = sum(r.length for r in rows)
-    assert len(sequences) == -(-total // 64)
+    assert len(sequences) <= 1.01 * total / 64
     for windows in sequences.values():
         at = 0
         for offset, length in sorted(windows.items()):
             assert offset == at
             at += length
         assert at <= 64
-    whole = pack([40, 40, 40, 9], 64, cut=False)
-    assert sorted(p for w in whole for p in w) == [(0, 0, 40), (1, 0, 40), (2, 0, 40), (3, 0, 9)] and len(whole) == 3
+    assert len(pack([40, 40, 40, 9], 64)) == 3  # no two of 40 fit together, though two windows could hold the sum
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000 + "x", "a" + "\t" * 2_000_000])
+def test_packing_of_long_blank_runs(spark, text):
+    from tokenizers import Tokenizer
+    import os
+
+    want = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    rows = pack_documents(spark.createDataFrame([(1, text, "x", 1)], SCHEMA)).orderBy("start").collect()
+    assert b"".join(r.ids for r in rows) == np.array([*want, 1], "<u4").tobytes()
+
+
+def test_sequences_are_nearly_full(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(["tea", "rain", "window"], k=int(rng.lognormvariate(5, 1)))), "x", 1) for i in range(3000)]
+    packed = pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(1)).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert max(r.n for r in packed) <= 2048 and sum(r.n for r in packed) > 0.99 * 2048 * len(packed)
 
 
 def test_vector_search(spark):
@@ -221,6 +237,33 @@ def test_page_text_in_wrappers(page):
     assert main_text(html, None) == "Tea\nIt rained all day on the old town.\nThen it did not, and we had tea."
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<div class='entry-header'><h1>Tea</h1></div><p>It rained.</p>", "Tea\nIt rained."),
+    ("<header><h1>Tea</h1></header><p>It rained.</p>", "Tea\nIt rained."),
+    ("<p>It rained.</p><div class='section-header'><h2>Then</h2></div><p>It did not.</p>", "It rained.\nThen\nIt did not."),
+    ("<p>It rained.</p><section class='social-history'><h2>Tea rooms</h2><p>They were full.</p></section>", "It rained.\nTea rooms\nThey were full."),
+    ("<section class='related-work'><h2>Rain</h2><p>See above.</p></section><p>It rained.</p>", "Rain\nSee above.\nIt rained."),
+    ("<p title=it's>One.</p><p>Two.</p><p>Three isn't.</p>", "One.\nTwo.\nThree isn't."),
+    ("<p>One <img alt=\"5\" tall\"> two.</p><a title='a > b' href=x>Three</a>", "One two.\nThree"),
+    ("<p>It rained.</p><div class='related'><h3>More</h3><a href='/2'>Another story of rain</a></div><div class='share'>Share</div>", "It rained."),
+    ("<p>It rained.</p><div data-note='class=ad' class='text'>And rained.</div><div class='ad'><p>Buy tea</p></div>", "It rained.\nAnd rained."),
+])
+@pytest.mark.parametrize("wrapper", ["article", "main"])
+def test_parts_of_an_article(part, text, wrapper):
+    html = f"<html><body><nav><a href='/'>Home</a></nav><{wrapper}>{part}</{wrapper}>{SIDES}<footer>(c)</footer></body></html>"
+    assert main_text(html, None) == text
+
+
+def test_pages_of_a_host_decide_together(spark):
+    """A page with little text beside a long teaser gets its text from where the host's other pages have theirs."""
+    page = lambda story, teaser: f"<html><body><div class='story'><p>{story}</p></div><table><tr><td class='teaser'>{teaser}</td></tr></table></body></html>"
+    odd = page("Closed today.", "Tomorrow we tell of the rain that fell on the town for a week.")
+    rows = [(i, f"http://a.example/{i}", page("It rained all day on the old town, and on the new one. " * 9, "More")) for i in range(5)]
+    rows += [(9, "http://a.example/9", odd), (10, "http://b.example/9", odd)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got[9] == "Closed today." and "Tomorrow" in got[10]
+
+
 WRAPPED = {
     "BSD": """
  * Redistribution and use in source and binary forms, with or without
