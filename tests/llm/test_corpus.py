@@ -88,6 +88,14 @@ def test_contamination(spark, docs, texts):
     assert [r.text for r in decontaminate(cut, item, remove="spans").collect()] == ["- Go, three"]
 
 
+@pytest.mark.parametrize("block", [1, 50])
+def test_contamination_in_blocks(spark, docs, texts, block):
+    items = spark.createDataFrame([(1, texts[5]), (2, "ünï"), (3, texts[9])], "item_id long, text string")
+    once = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    rows = lambda df: sorted(df.collect(), key=lambda r: r.doc_id)
+    assert rows(contamination(once, items, block=block)) == rows(contamination(once, items))
+
+
 def test_line_dedup(spark, docs, texts):
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\f\r"))
