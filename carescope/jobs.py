@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, breakdowns, comparisons, exports, findings, ingest, models, regions, statistics, trends
+from .plans import analyses, breakdowns, comparisons, exports, findings, ingest, models, regions, statistics, trends, uncertainty
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -91,6 +91,10 @@ def volume_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.volume_efficiency(_t(spark, folder).hospital_costs)
 
 
+def state_cost_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return uncertainty.state_cost_intervals(_t(spark, folder).hospital_costs)
+
+
 # Load jobs and validation ------------------------------------------------------------------
 
 

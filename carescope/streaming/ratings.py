@@ -2,8 +2,8 @@
 
 * :func:`quality_release_merge` upserts each release, oldest first, into a facility table keyed by
   ``facility_id``: a facility keeps the values of the latest release it appears in, and one
-  missing from a later release keeps its last values.  Each upsert is a versioned snapshot, so
-  applying a release again (after a restart) changes nothing.
+  missing from a later release keeps its last values.  Applying a release again changes nothing, and a
+  release may be delivered in parts.
 * :func:`run_rating_changes` reads releases as a stream and appends each facility's appearances to Spark's
   exactly-once Parquet sink.  :func:`rating_change_events` compares consecutive appearances, whatever order they
   arrived in, so a release that comes late changes the events around it instead of being lost.
@@ -43,21 +43,21 @@ def facility_rows(release: DataFrame) -> DataFrame:
     )
 
 
-def upsert_release(store: SnapshotStore, release: DataFrame, label: str) -> None:
-    """Merge one release's rows into the newest facility table, unless ``label`` was merged before."""
-    if label in store.labels():
-        return
+def upsert_release(store: SnapshotStore, release: DataFrame) -> None:
+    """Merge one release's rows into the newest facility table.
+
+    Rows merged before change nothing, and rows that arrive after others of their release are not lost."""
     merged = latest_version(store.read().unionByName(facility_rows(release)), ["facility_id"], ["last_release"])
-    store.write(merged, store.next_batch(), label=label)
+    store.write(merged, store.next_batch())
 
 
 def quality_release_merge(spark: SparkSession, quality: DataFrame, work: str) -> DataFrame:
-    """Apply every release that ``work`` does not hold yet; return the facility table.
+    """Apply every release in ``quality`` to the facility table under ``work``, and return it.
 
     A release may arrive after newer ones: a facility keeps the latest release it appears in."""
     store = SnapshotStore(spark, f"{work}/facilities", FACILITY_SCHEMA)
     for release in release_dates(quality):
-        upsert_release(store, quality.where(F.col("release_date") == F.lit(release)), release.isoformat())
+        upsert_release(store, quality.where(F.col("release_date") == F.lit(release)))
     return store.read()
 
 

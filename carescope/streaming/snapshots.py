@@ -25,7 +25,6 @@ _LOG_SCHEMA = StructType([
     StructField("batch", LongType()),
     StructField("part", StringType()),
     StructField("path", StringType()),
-    StructField("label", StringType()),
 ])
 _WHOLE = "all"
 #: Versions of a part that are remembered: the newest, and the one that a replay of its batch starts from.
@@ -45,7 +44,6 @@ class SnapshotStore:
     schema: StructType
     split: Column | None = None
     _known: dict[str, list[tuple[int, str]]] | None = field(default=None, repr=False)
-    _labels: set[str] = field(default_factory=set, repr=False)
 
     @property
     def _log(self) -> str:
@@ -62,14 +60,12 @@ class SnapshotStore:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 return self._known  # nothing has been committed yet
-            for r in log.where((F.col("nth") <= _KEPT) | F.col("label").isNotNull()).orderBy("batch").collect():
-                self._remember(r["batch"], r["part"], r["path"], r["label"])
+            for r in log.where(F.col("nth") <= _KEPT).orderBy("batch").collect():
+                self._remember(r["batch"], r["part"], r["path"])
         return self._known
 
-    def _remember(self, batch: int, part: str, path: str, label: str | None) -> None:
+    def _remember(self, batch: int, part: str, path: str) -> None:
         self._known[part] = [*self._known.get(part, []), (batch, path)][-_KEPT:]
-        if label is not None:
-            self._labels.add(label)
 
     def parts(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to."""
@@ -97,16 +93,11 @@ class SnapshotStore:
         """Whether ``batch`` has been committed."""
         return batch < self.next_batch()
 
-    def labels(self) -> set[str]:
-        """Labels given to committed versions, such as the release that each one merged."""
-        self._commits()
-        return self._labels
-
     def next_batch(self) -> int:
         """The number after the newest committed batch."""
         return max((versions[-1][0] for versions in self._commits().values()), default=-1) + 1
 
-    def write(self, df: DataFrame, batch: int, parts: Collection[str] = (_WHOLE,), label: str | None = None) -> None:
+    def write(self, df: DataFrame, batch: int, parts: Collection[str] = (_WHOLE,)) -> None:
         """Commit ``df`` as the version of ``batch`` of ``parts``, unless that batch has been committed.
 
         ``df`` replaces these parts: it holds all their rows, at least one for each, and none of other parts."""
@@ -122,7 +113,7 @@ class SnapshotStore:
             rows = rows.withColumn("_part", self.split.cast("string")).hint("rebalance", "_part")
             rows.write.mode("errorifexists").partitionBy("_part").parquet(path)
             written = {part: f"{path}/_part={part}" for part in parts}
-        entries = [(batch, part, where, label) for part, where in written.items()]
+        entries = [(batch, part, where) for part, where in written.items()]
         self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
         for entry in entries:
             self._remember(*entry)

@@ -98,8 +98,8 @@ def test_quality_release_merge_idempotent(spark, tables, duck, tmp_path):
     assert_same_rows(first, duck, rs.QUALITY_RELEASE_MERGE_SQL)
     store = rs.SnapshotStore(spark, f"{work}/facilities", rs.FACILITY_SCHEMA)
     dates = rs.release_dates(quality)
-    # Applying the newest release again, under another label, changes nothing.
-    rs.upsert_release(store, quality.where(quality.release_date == dates[-1]), "again")
+    # Applying the newest release again changes nothing.
+    rs.upsert_release(store, quality.where(quality.release_date == dates[-1]))
     assert_same_rows(store.read(), duck, rs.QUALITY_RELEASE_MERGE_SQL)
 
 
@@ -172,6 +172,14 @@ def _releases(spark, wanted):
     return df.withColumn("release_date", F.to_timestamp("d")).drop("d")
 
 
+def test_release_in_two_parts(spark, tmp_path):
+    """Rows that arrive after others of their release are merged too."""
+    work, whole = str(tmp_path / "work"), _releases(spark, ["2024-04-24"])
+    rs.quality_release_merge(spark, whole.where("facility_id = '1'"), work)
+    merged = rs.quality_release_merge(spark, whole.where("facility_id = '2'"), work)
+    assert sorted((r.facility_id, r.overall_rating) for r in merged.collect()) == [("1", 5), ("2", 2)]
+
+
 @pytest.mark.parametrize("order", list(itertools.permutations(sorted({d for _, d, _ in RATINGS}))))
 def test_releases_in_any_order(spark, tmp_path, order):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
