@@ -16,6 +16,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ BLOCK = 500_000
 #: Pieces that remainders are cut into, as parts of the capacity.
 PIECES_IN_WINDOW = 16
 
+#: Sum of a window.
+SIZE = itemgetter(0)
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -59,7 +63,7 @@ def differencing(sizes: list[int], windows: int) -> list[list[int]]:
         shared = max(0, len(full) + len(other) - windows)
         keep = len(full) - shared
         met = [(a[0] + b[0], a[1] + b[1]) for a, b in zip(full[keep:], other[:shared][::-1])]
-        merged = sorted(full[:keep] + met + other[shared:], key=lambda w: -w[0])
+        merged = sorted(full[:keep] + met + other[shared:], key=SIZE, reverse=True)
         least = merged[-1][0] if len(merged) == windows else 0
         heapq.heappush(heap, (least - merged[0][0], tie, merged))
     return [positions for _, positions in heap[0][2]] if heap else []
