@@ -89,20 +89,22 @@ def dedup_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3, batche
     same = (F.col("l.h1") == F.col("r.h1")) & (F.col("l.h2") == F.col("r.h2")) & (F.col("l.doc_id") < F.col("r.keeper"))
     dropped = keys.join(seen, same, "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("at").alias("dropped"))
 
-    every = F.sequence(F.lit(0), F.size("_lines") - 1)
+    taken = {c.lower() for c in docs.columns}
+    split, stay = (next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n not in taken) for name in ("lines", "stay"))
+    every = F.sequence(F.lit(0), F.size(split) - 1)
     kept = F.when(F.col("f.dropped").isNull(), every).otherwise(F.array_except(every, F.col("f.dropped")))
     text = F.when(F.col("f.dropped").isNull(), F.coalesce("d.text", F.lit(""))).otherwise(
-        F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n")
+        F.array_join(F.transform(stay, lambda i: F.get(split, i)), "\n")
     )
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (
         docs.alias("d")
         .join(dropped.alias("f"), F.col("d.doc_id") == F.col("f.id"), "left")
-        .withColumn("_lines", lines(F.col("d.text")))
-        .withColumn("_kept", kept)
+        .withColumn(split, lines(F.col("d.text")))
+        .withColumn(stay, kept)
         .select(
             *[text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in names],
-            F.size("_lines").cast("long").alias("n_lines"),
-            (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
+            F.size(split).cast("long").alias("n_lines"),
+            (F.size(split) - F.size(stay)).cast("long").alias("n_dropped"),
         )
     )

@@ -110,6 +110,14 @@ def test_line_dedup(spark, docs, texts):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    names = ["_lines", "_kept", "lines", "Lines_", "stay", "dropped", "id", "at", "h1"]
+    rows = [(i, "a line that three documents hold\nx", *range(len(names))) for i in range(3)]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id int, text string, " + ", ".join(f"{n} int" for n in names))).orderBy("doc_id")
+    assert got.columns[2:-2] == names
+    assert [tuple(r) for r in got.collect()] == [(i, "x" if i < 2 else rows[2][1], *range(len(names)), 2, int(i < 2)) for i in range(3)]
+
+
 def test_line_runs_are_merged_in_levels(docs):
     runs = LineRuns(min_length=1, fanout=2)
     for part in range(3):
