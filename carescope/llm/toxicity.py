@@ -9,6 +9,7 @@ toxic only where the machine itself finds them so, in a few passes.  A document
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,8 +24,8 @@ from .common import small_side, work_table
 
 ORDER = 3  # letters in a shared subsequence
 DECAY = 0.8  # price of each letter that a subsequence spans
-LANDMARKS = 20
-HARMLESS = 4
+LANDMARKS = 100  # at most; so many stems are typical only where the labels follow something else than insults
+HARMLESS = 8
 RIDGE = 0.01
 POWER = 4  # a power of a kernel is a kernel; it sets close matches apart from vague ones
 LONGEST = 24  # longer words are read in overlapping parts
@@ -172,6 +173,24 @@ def _logistic(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def typical_stems(clean: Counter, toxic: Counter, n_clean: int, n_toxic: int) -> dict[str, float]:
+    """Stems typical of toxic documents, with a weight that grows with their number and their share of toxic documents.
+
+    ``clean`` and ``toxic`` count the documents that hold a stem.  The evidence (a likelihood ratio) must be so strong that
+    chance alone would bring less than one stem of all those tried, so the labels decide how many stems there are.
+    """
+    stems = [s for s, n in toxic.items() if n > 1]
+    held = np.array([[clean[s], toxic[s]] for s in stems], np.float64).reshape(-1, 2)
+    docs = np.array([n_clean, n_toxic], np.float64)
+    evidence = np.zeros(len(stems))
+    for part in (held, docs - held):
+        expected = part.sum(axis=1, keepdims=True) * docs / docs.sum()
+        evidence += 2 * (part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, expected, 1))).sum(axis=1)
+    share = (held + 0.5) / (docs + 1)
+    weight = held[:, 1] * np.log(share[:, 1] / share[:, 0])
+    return {s: float(w) for s, e, w in zip(stems, evidence, weight) if w > 0 and math.erfc(math.sqrt(max(e, 0) / 2)) / 2 * len(stems) < 1}
+
+
 def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel | None:
     """A model from labelled texts; None unless both labels occur and some word is typical of toxic ones."""
     seen, whole = [Counter(), Counter()], [Counter(), Counter()]
@@ -179,13 +198,13 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel | None:
         words = {SIGNS.sub("", w)[:STEM] for w in text.lower().split()}
         whole[label].update(words)
         seen[label].update({w[:n] for w in words for n in range(ORDER + 1, len(w) + 1)})
-    n_toxic, n_clean = toxic.sum(), (1 - toxic).sum()
+    n_toxic, n_clean = int(toxic.sum()), int((1 - toxic).sum())
     if not n_toxic or not n_clean:
         return None
-    weight = {w: n * (np.log((n + 0.5) / (n_toxic + 1)) - np.log((seen[0][w] + 0.5) / (n_clean + 1))) for w, n in seen[1].items() if n > 1}
+    weight = typical_stems(*seen, n_clean, n_toxic)
     landmarks: list[str] = []
-    for word in sorted(weight, key=lambda w: (-weight[w], -len(w), w))[: 50 * LANDMARKS]:
-        if weight[word] > 0 and len(landmarks) < LANDMARKS and not any(m.startswith(word) or word.startswith(m) for m in landmarks):
+    for word in sorted(weight, key=lambda w: (-weight[w], -len(w), w)):
+        if len(landmarks) < LANDMARKS and not any(m.startswith(word) or word.startswith(m) for m in landmarks):
             landmarks.append(word)
     if not landmarks:
         return None
@@ -214,16 +233,28 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel | None:
     return ToxicityModel(landmarks, whiten @ w[:-1], float(w[-1]), *_logistic(worst, toxic))
 
 
-def fit(docs: DataFrame, labels: DataFrame, docs_per_label: int = 1000) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, docs_per_label: int = 1500, max_bytes: int = 64 << 20) -> ToxicityModel | None:
     """A model from at most ``docs_per_label`` documents of each label, picked by a hash of their id.
 
-    ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are left out."""
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    picked = known.withColumn("rank", rank).where(F.col("rank") <= docs_per_label).select(F.col("doc_id").alias("id"), "toxic")
+    ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are left out.  Of documents with one id, one text
+    counts.  Where the picked texts take more than ``max_bytes``, the longest are left out."""
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("id"), "toxic").distinct()
+    # A share of each label is drawn first, three times what is needed, so that no task ranks a whole label.
+    rows = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0**53)
+    drawn = F.lit(False)
+    for label, count in rows.items():
+        drawn |= (F.col("toxic") == label) & (place <= 3 * docs_per_label / count)
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(place, "id"))
+    picked = known.where(drawn).withColumn("rank", rank).where(F.col("rank") <= docs_per_label).drop("rank")
     picked = small_side(work_table(picked, "labelled-sample"))
-    rows = docs.join(picked, F.col("doc_id") == F.col("id")).where("text is not null").select("id", "text", "toxic").orderBy("id").collect()
-    return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64)) if rows else None
+    texts = docs.join(picked, F.col("doc_id") == F.col("id")).where("text is not null").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    texts = work_table(texts, "labelled-texts")
+    size = F.sum("size").over(Window.orderBy("size", "id", "toxic"))
+    fitting = texts.select("id", "toxic", F.octet_length("text").cast("long").alias("size")).withColumn("total", size)
+    fitting = fitting.where(F.col("total") <= max_bytes).select("id", "toxic")
+    found = texts.join(F.broadcast(fitting), ["id", "toxic"]).orderBy("id", "toxic").collect()
+    return train([r["text"] for r in found], np.array([r["toxic"] for r in found], np.int64)) if found else None
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -5,9 +5,10 @@ All texts are made up for the tests: random words, with copies and passages plan
 
 from __future__ import annotations
 
+import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -334,6 +335,38 @@ def test_languages_with_many_copies_are_learned(spark):
     assert language_id.fit(copies.union(others), docs_per_language=2).languages == ["a", "b"]
 
 
+def test_typical_stems_follow_from_the_labels():
+    clean, toxic = Counter({"rain": 90, "tea": 50}), Counter({"rain": 9, "nitwit": 5, "tea": 4, "once": 1})
+    assert list(toxicity.typical_stems(clean, toxic, 100, 10)) == ["nitwit"]
+    assert toxicity.typical_stems(clean, Counter(), 100, 10) == {}
+
+
+def test_toxicity_learns_from_a_bounded_sample(spark):
+    texts = [("you nitwit " if i % 2 else "fine weather ") * (1 + 500 * (i > 90)) for i in range(100)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2 + [(None, "x"), (200, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] * 2 + [(200, 1), (None, 1), (3, None)], "doc_id long, toxic int")
+    seen = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "train", lambda texts, toxic: seen.append((texts, toxic.tolist())))
+        for bounds in ({}, {"docs_per_label": 7}, {"max_bytes": 5000}):
+            toxicity.fit(docs, labels, **bounds)
+    assert seen[0] == (texts, [0, 1] * 50)
+    assert sorted(seen[1][1]) in ([0] * 7 + [1] * 7, [0] * 7 + [1] * 6)  # the document without a text may be picked
+    assert seen[2][0] == texts[:91]
+
+
+def test_toxicity_on_held_out_documents(spark, sf_dir):
+    """Labelled documents that the model has not seen: most toxic ones are found, few others."""
+    folder = os.path.join(os.path.dirname(sf_dir), "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = toxicity.fit(docs, labels.where(~held))
+    found = toxicity.score(docs.join(labels.where(held), "doc_id", "left_semi"), model).join(labels, "doc_id").collect()
+    rate = lambda label: np.mean([r.score >= 0.5 for r in found if r.toxic == label])
+    assert rate(1) > 0.87 and rate(0) < 0.02
+
+
 def test_toxicity():
     rng = random.Random(5)
     make = lambda *extra: " ".join(rng.sample([*(rng.choice(["tea", "rain", "window", "street", "paper"]) for _ in range(20)), *extra], 20 + len(extra)))
