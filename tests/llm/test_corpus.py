@@ -97,13 +97,14 @@ def test_contamination_in_blocks(spark, docs, texts, block):
     assert rows(contamination(once, items, block=block)) == rows(contamination(once, items))
 
 
-def test_line_dedup(spark, docs, texts):
+@pytest.mark.parametrize("batches, fanout", [(4, 4), (5, 2), (1, 2)])
+def test_line_dedup(docs, texts, batches, fanout):
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\f\r"))
     for doc, text in texts.items():
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc)
-    got = by_id(dedup_lines(docs))
+    got = by_id(dedup_lines(docs, batches=batches, fanout=fanout))
     for doc, text in texts.items():
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 20 or len(holders[key(x)]) < 3 or max(holders[key(x)]) == doc]
@@ -126,6 +127,17 @@ def test_line_runs_are_merged_in_levels(docs):
     assert [len(level) for level in runs.levels] == [1, 1]
 
 
+def test_line_runs_are_not_shuffled(spark, docs):
+    runs = LineRuns(min_length=1, fanout=9)
+    for part in range(2):
+        runs.add(docs.where(F.col("doc_id") % 3 == part))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    batch = docs.where(F.col("doc_id") % 3 == 2)
+    assert shuffles(runs.compacted(runs.levels[0])) == 0
+    assert shuffles(runs.joined(batch)) == shuffles(LineRuns(min_length=1).joined(batch)) > 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
 def test_near_duplicates(spark, docs, texts):
     prints = {doc: fingerprint((text or "").encode(), 3) for doc, text in texts.items()}
     root = {doc: doc for doc in texts}
