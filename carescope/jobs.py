@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analyses, breakdowns, comparisons, exports, findings, ingest, models, regions, statistics, trends, uncertainty
+from .plans import analyses, breakdowns, comparisons, exports, findings, ingest, matching, models, regions, statistics, trends, uncertainty
 from .schemas import HOSPITAL_COSTS
 from .session import new_work_dir
 from .sources.tables import StudyTables
@@ -95,6 +95,10 @@ def state_cost_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return uncertainty.state_cost_intervals(_t(spark, folder).hospital_costs)
 
 
+def matched_rural_premium(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.matched_rural_premium(_t(spark, folder).hospital_costs, new_work_dir(spark, "matched_rural_premium"))
+
+
 # Load jobs and validation ------------------------------------------------------------------
 
 
