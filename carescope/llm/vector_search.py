@@ -66,7 +66,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     whole = work_table(integer_components(vectors.where("vec_id is not null"), scale), "integer-vectors")
     base = work_table(tiled(whole, "b"), "vector-tiles")
     queries = work_table(tiled(whole.where(is_query), "q"), "query-tiles")
-    places = F.array_sort(F.lit([r["tile"] for r in base.select("tile").collect()]).cast("array<bigint>"))
+    last = base.agg(F.max("tile")).first()[0] or 0
+    places = F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))
     asked = queries.drop("tile").withColumn("tile", F.explode(places))
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
