@@ -21,6 +21,7 @@ from carescope.llm.line_dedup import LineRuns, dedup_lines
 from carescope.llm.packing import pack, pack_documents
 from carescope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
 from carescope.llm.substring_dedup import dedup_passages
+from carescope.llm import vector_search
 from carescope.llm.vector_search import top_k
 
 SCHEMA = "doc_id long, text string, id string, gram int"  # with columns named like the operators' own
@@ -228,6 +229,21 @@ def test_vector_search(spark):
     assert sorted(tuple(r) for r in top_k(df, F.col("vec_id") % 20 == 0, k=5).collect()) == want
 
 
+def test_vector_search_over_many_tiles_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 200, raising=False)
+    monkeypatch.setattr(vector_search, "BASE_BYTES", 800, raising=False)
+    monkeypatch.setattr(vector_search, "PRODUCTS", 20, raising=False)
+    whole = np.random.default_rng(4).integers(-9, 9, size=(200, 4))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    want = []
+    for q in range(0, 200, 10):
+        ranked = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(ranked)]
+    found = top_k(df, F.col("vec_id") % 10 == 0, k=5, scale=1)
+    assert sorted(tuple(r) for r in found.collect()) == want
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='sidebar'>Ad ad</div>"
             "<article><h1>Tea &amp; rain</h1><p>It  rained<br>all day<p>Then <b>not</b>.</article>"
