@@ -36,6 +36,12 @@ def test_condition_prevalence_by_code(tables, duck):
     assert_same_rows(df, duck, b.CONDITION_PREVALENCE_BY_CODE_SQL)
 
 
+def test_condition_prevalence_by_code_aggregates_each_row_twice(tables):
+    # once to find the current rows and once to count them, each before and after a shuffle
+    df = b.condition_prevalence_by_code(tables.hospital_costs, tables.drg_codes)
+    assert df._jdf.queryExecution().executedPlan().toString().count("Aggregate(") == 4
+
+
 def test_body_system_costs(tables, duck):
     assert_same_rows(b.body_system_costs(tables.hospital_costs, tables.drg_codes), duck, b.BODY_SYSTEM_COSTS_SQL)
 
