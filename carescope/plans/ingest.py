@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from ..functions.bands import valid_ruca
 from ..functions.cleaning import MISSING_MARKER, clean_state, is_numeric_rating, null_sentinel, parse_rating
-from ..operators.current import current_cost_rows, release_rows
+from ..operators.current import current_cost_rows, latest_version, release_rows
 from ..schemas import COMMUNITY_MEASURES, COMMUNITY_VULNERABILITY, COST_KEY, COST_VERSION_ORDER, HOSPITAL_COSTS
 from ..sources.writers import read_written, write_table
 from . import sqltext as q
@@ -33,8 +33,12 @@ _MEASURES = [src for _, src in COMMUNITY_MEASURES]
 
 
 def curated_costs(costs: DataFrame) -> DataFrame:
-    """Current cost rows with every input column, in input order."""
-    return current_cost_rows(costs).select(*HOSPITAL_COSTS.fieldNames())
+    """Current cost rows with every input column, in input order.
+
+    The year leads the key: rows then leave the resolution sorted as the table partitioned by year needs them,
+    and the write does not sort them again."""
+    key = sorted(COST_KEY, key=lambda c: c != "data_year")
+    return latest_version(costs, key, COST_VERSION_ORDER).select(*HOSPITAL_COSTS.fieldNames())
 
 
 INGEST_HOSPITAL_COSTS_SQL = f"""

@@ -15,6 +15,12 @@ def test_curated_costs_match_oracle(tables, duck):
     assert_same_rows(ingest.curated_costs(tables.hospital_costs), duck, ingest.INGEST_HOSPITAL_COSTS_SQL)
 
 
+def test_curated_costs_come_sorted_for_the_partitioned_write(tables):
+    sorts = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+    rows = ingest.curated_costs(tables.hospital_costs)
+    assert sorts(rows.sortWithinPartitions("data_year")) == sorts(rows)
+
+
 def test_curated_costs_have_unique_keys_and_are_idempotent(tables):
     once = ingest.curated_costs(tables.hospital_costs)
     assert once.groupBy("rndrng_prvdr_ccn", "drg_cd", "data_year").count().where("count > 1").count() == 0
