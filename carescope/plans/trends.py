@@ -56,11 +56,13 @@ FROM r WINDOW w AS (PARTITION BY state ORDER BY release_date)
 
 def condition_cost_trend(costs: DataFrame, resolved: bool = False) -> DataFrame:
     """Per condition code and year over all releases: patients, hospitals and weighted payment,
-    with the relative change from the year before (NULL when that year is missing)."""
+    with the relative change from the year before (NULL when that year is missing).
+
+    Current rows name a hospital once per code and year, so counting them counts the hospitals."""
     rows = current_cost_rows(costs, ["tot_dschrgs", "avg_tot_pymt_amt"], resolved=resolved)
     agg = rows.groupBy("drg_cd", "data_year").agg(
         F.sum("tot_dschrgs").alias("total_patients"),
-        F.count_distinct("rndrng_prvdr_ccn").alias("num_hospitals"),
+        F.count("rndrng_prvdr_ccn").alias("num_hospitals"),
         decimal(weighted_mean("avg_tot_pymt_amt", "tot_dschrgs", 2), 20, 2).alias("avg_payment"),
     )
     w = Window.partitionBy("drg_cd").orderBy("data_year")
